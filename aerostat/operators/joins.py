@@ -1,0 +1,45 @@
+"""Joins between the flight facts and the small dimensions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most rows a dimension may have and still be broadcast.  The aircraft
+# registry and the airport list hold thousands of rows; a dimension that has
+# grown past this bound is joined with a shuffle instead.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows, so the check is cheap even
+    when the answer is no.
+    """
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a fact table to a dimension, broadcasting it when it is small.
+
+    The size is checked first: a dimension within ``max_rows`` rows is sent
+    to every executor and the fact table is joined where it lies, without a
+    shuffle.  A larger one falls back to a shuffled join, which adaptive
+    execution can still convert or split at run time.
+    """
+    if fits_broadcast(dim, max_rows):
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)
+
+
+def semi_join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str],
+                        anti: bool = False, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Keep fact rows with (``anti``: without) a matching dimension key."""
+    return join_dimension(fact, dim, on, "left_anti" if anti else "left_semi", max_rows)
