@@ -28,13 +28,14 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 def is_int_text(c: Column | str) -> Column:
     """True when the text is an optional '-' plus digits within 32-bit range.
 
-    The range is checked on a DECIMAL reading rather than an INT cast on
+    The range is checked on a BIGINT reading rather than an INT cast on
     purpose: the typed projection aliases ``try_cast(x AS INT)``, and a
     filter holding the same expression makes the optimizer's constraint
-    inference grow with every aliased field.
+    inference grow with every aliased field.  Text too long for BIGINT is
+    out of range as well.
     """
     c = _col(c)
-    in_range = F.coalesce(c.try_cast("decimal(38,0)").between(INT_MIN, INT_MAX), F.lit(False))
+    in_range = F.coalesce(c.try_cast("bigint").between(INT_MIN, INT_MAX), F.lit(False))
     return c.rlike(SIGNED_INT_PATTERN) & in_range
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.functions.delays import count_where
-from aerostat.functions.numbers import is_numeric_or_missing, parse_int
+from aerostat.functions.numbers import SIGNED_INT_PATTERN, parse_int
 from aerostat.functions.times import flight_date
 from aerostat.schemas import (
     FLIGHT_FIELDS,
@@ -26,7 +26,7 @@ from aerostat.sources.flights import (
     data_lines,
     quarantined_lines,
     typed_flights,
-    with_validation,
+    valid_lines,
 )
 from aerostat.sources.registry import plane_years
 from aerostat.sources.sinks import write_table
@@ -114,7 +114,8 @@ def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_file_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file and field: lines, ``NA`` markers, absent (NULL)
-    values and unparsable numbers.
+    values and unparsable numbers (text that is not an optional '-' plus
+    digits; the width of a number is not judged here).
 
     One wide aggregate per file counts all 29 fields in a single pass; the
     per-file row is then unfolded into one row per field.
@@ -126,7 +127,8 @@ def source_file_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
         aggs.append(count_where(c == FLIGHT_MISSING).alias(f"{f}__na"))
         aggs.append(count_where(c.isNull()).alias(f"{f}__absent"))
         if f in FLIGHT_NUMERIC_FIELDS:
-            aggs.append(count_where(~is_numeric_or_missing(c, FLIGHT_MISSING)).alias(f"{f}__bad"))
+            bad = c.isNotNull() & (c != FLIGHT_MISSING) & ~c.rlike(SIGNED_INT_PATTERN)
+            aggs.append(count_where(bad).alias(f"{f}__bad"))
     wide = lines.groupBy("source_file").agg(*aggs)
     rows = F.array(
         *[
@@ -152,7 +154,7 @@ def duplicate_flight_keys(spark: SparkSession, folder: str) -> DataFrame:
     ``differs`` compares the smallest and largest line as a struct of the 29
     raw fields, which is exact and needs no per-group collection.
     """
-    valid = with_validation(flight_records(spark, folder)).where(F.col("reason").isNull())
+    valid = valid_lines(flight_records(spark, folder))
     line = F.struct(*FLIGHT_FIELDS)
     keyed = valid.select(
         parse_int("year").alias("year"), parse_int("month").alias("month"),

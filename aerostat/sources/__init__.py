@@ -8,7 +8,9 @@ from aerostat.sources.flights import (
     parsed_lines,
     quarantined_lines,
     typed_flights,
-    with_validation,
+    invalid_lines,
+    is_valid_line,
+    valid_lines,
 )
 from aerostat.sources.registry import plane_manufacturers, plane_years, usable_registry_lines
 from aerostat.sources.sinks import report_lines, write_report, write_table
@@ -26,5 +28,5 @@ __all__ = [
     "flight_records", "latest_per_identity", "parsed_lines", "plane_manufacturers",
     "plane_registry", "plane_years", "quarantined_lines", "read_airport_files",
     "read_flight_files", "read_plane_files", "report_lines", "typed_flights",
-    "usable_registry_lines", "with_validation", "write_report", "write_table",
+    "usable_registry_lines", "valid_lines", "invalid_lines", "is_valid_line", "write_report", "write_table",
 ]

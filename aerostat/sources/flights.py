@@ -64,23 +64,41 @@ def first_bad_number_field() -> Column:
     )
 
 
-def with_validation(raw: DataFrame) -> DataFrame:
-    """Data lines with ``reason`` and ``bad_field`` (both NULL when valid)."""
+def is_valid_line() -> Column:
+    """True when all 29 fields are present and every numeric field holds
+    ``NA`` or a 32-bit integer.
+
+    A plain conjunction, so evaluation stops at the first failing field; it
+    is never NULL.
+    """
+    cond = F.lit(True)
+    for f in FLIGHT_FIELDS:
+        cond = cond & F.col(f).isNotNull()
+    for f in FLIGHT_NUMERIC_FIELDS:
+        cond = cond & is_numeric_or_missing(f, FLIGHT_MISSING)
+    return cond
+
+
+def with_rejection(lines: DataFrame) -> DataFrame:
+    """Add ``reason`` and ``bad_field`` to lines known to be invalid.
+
+    ``short_line`` names the first NULL field; otherwise ``bad_number``
+    names the first numeric field that is neither ``NA`` nor an integer.
+    """
     null_field = first_null_field()
-    bad_number = first_bad_number_field()
-    return (
-        data_lines(raw)
-        .withColumn("_null_field", null_field)
-        .withColumn("_bad_number", bad_number)
-        .withColumn(
-            "reason",
-            F.when(F.col("_null_field").isNotNull(), F.lit("short_line")).when(
-                F.col("_bad_number").isNotNull(), F.lit("bad_number")
-            ),
-        )
-        .withColumn("bad_field", F.coalesce("_null_field", "_bad_number"))
-        .drop("_null_field", "_bad_number")
-    )
+    return lines.withColumn(
+        "reason", F.when(null_field.isNotNull(), F.lit("short_line")).otherwise(F.lit("bad_number"))
+    ).withColumn("bad_field", F.coalesce(null_field, first_bad_number_field()))
+
+
+def valid_lines(raw: DataFrame) -> DataFrame:
+    """Data lines that pass validation, still as delivered text."""
+    return data_lines(raw).where(is_valid_line())
+
+
+def invalid_lines(raw: DataFrame) -> DataFrame:
+    """Data lines that fail validation, with ``reason`` and ``bad_field``."""
+    return with_rejection(data_lines(raw).where(~is_valid_line()))
 
 
 def typed_columns() -> list[Column]:
@@ -99,20 +117,22 @@ def typed_columns() -> list[Column]:
         elif f in FLIGHT_TEXT_FIELDS:
             cols.append(F.col(f))
         else:
-            cols.append(F.col(f).try_cast("int").alias(f))
+            # Only text already known to be NA or an integer reaches the cast;
+            # NA is mapped first because a failing cast is far slower.
+            c = F.col(f)
+            cols.append(F.when(c != F.lit(FLIGHT_MISSING), c.try_cast("int")).alias(f))
     return cols + [F.col(m) for m in FLIGHT_META_FIELDS]
 
 
 def typed_flights(raw: DataFrame) -> DataFrame:
     """One typed row per valid data line; repeated lines are kept."""
-    return with_validation(raw).where(F.col("reason").isNull()).select(*typed_columns())
+    return valid_lines(raw).select(*typed_columns())
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:
     """One row per invalid data line: its file, arrival, reason and text."""
     return (
-        with_validation(raw)
-        .where(F.col("reason").isNotNull())
+        invalid_lines(raw)
         .select(
             "source_file",
             "received_at",
