@@ -88,13 +88,18 @@ def stratified_flight_sample(
 
 
 def approx_daily_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """Flights per day and the approximate number of distinct routes flown."""
+    """Flights per day and the number of distinct routes flown.
+
+    A day has at most a few thousand routes, and a sketch cannot promise 5%
+    on a day with a dozen (one register collision is already more), so the
+    count is exact: Spark plans it as an aggregate over distinct
+    (day, route) pairs, combined map-side, with no per-day collection.
+    """
     f = load_current_flights(spark, folder).where(F.col("cancelled") == 0)
     f = f.withColumn("flight_date", flight_date("year", "month", "day_of_month")).where(
         F.col("flight_date").isNotNull()
     )
     return f.groupBy("flight_date").agg(
         F.count(F.lit(1)).alias("flights"),
-        F.approx_count_distinct(F.struct("origin", "dest"), DISTINCT_RSD)
-        .cast("double").alias("approx_routes"),
+        F.countDistinct("origin", "dest").cast("double").alias("approx_routes"),
     )

@@ -6,8 +6,12 @@ from pyspark.sql import SparkSession
 
 # Settings that matter at every scale: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and splits skewed join
-# partitions; times are read and written without a local time zone.
+# partitions; times are read and written without a local time zone.  The
+# validation of a 29-field line generates a large method; the JVM does not
+# compile methods above 8000 bytes of bytecode, so such stages fall back to
+# per-operator code that it does compile.
 DEFAULT_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

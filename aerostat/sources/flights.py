@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aerostat.functions.numbers import is_numeric_or_missing, parse_int
 from aerostat.functions.text import join_fields
+from aerostat.sources.tables import spread_small_input
 from aerostat.schemas import (
     FLIGHT_FIELDS,
     FLIGHT_HEADER_WORD,
@@ -64,18 +65,30 @@ def first_bad_number_field() -> Column:
     )
 
 
+# The numeric fields joined by commas must read ``NA`` or a signed integer,
+# field after field.  One pattern per line costs far less than one per field.
+# A comma inside a field changes the number of items, so it cannot pass.
+_NUMERIC_ROW_PATTERN = (
+    r"^(?:(?:NA|-?[0-9]++),){" + str(len(FLIGHT_NUMERIC_FIELDS) - 1) + r"}(?:NA|-?[0-9]++)\z"
+)
+
+
 def is_valid_line() -> Column:
     """True when all 29 fields are present and every numeric field holds
-    ``NA`` or a 32-bit integer.
+    ``NA`` or a 32-bit integer; never NULL.
 
-    A plain conjunction, so evaluation stops at the first failing field; it
-    is never NULL.
+    The shape of all numeric fields is checked with one pattern over their
+    comma-joined text, and the 32-bit range by casting each field that is not
+    ``NA`` (the short-circuit skips the cast for ``NA``).
     """
     cond = F.lit(True)
     for f in FLIGHT_FIELDS:
         cond = cond & F.col(f).isNotNull()
+    joined = F.concat_ws(",", *[F.col(f) for f in FLIGHT_NUMERIC_FIELDS])
+    cond = cond & joined.rlike(_NUMERIC_ROW_PATTERN)
     for f in FLIGHT_NUMERIC_FIELDS:
-        cond = cond & is_numeric_or_missing(f, FLIGHT_MISSING)
+        c = F.col(f)
+        cond = cond & ((c == F.lit(FLIGHT_MISSING)) | c.try_cast("int").isNotNull())
     return cond
 
 
@@ -93,12 +106,12 @@ def with_rejection(lines: DataFrame) -> DataFrame:
 
 def valid_lines(raw: DataFrame) -> DataFrame:
     """Data lines that pass validation, still as delivered text."""
-    return data_lines(raw).where(is_valid_line())
+    return data_lines(spread_small_input(raw)).where(is_valid_line())
 
 
 def invalid_lines(raw: DataFrame) -> DataFrame:
     """Data lines that fail validation, with ``reason`` and ``bad_field``."""
-    return with_rejection(data_lines(raw).where(~is_valid_line()))
+    return with_rejection(data_lines(spread_small_input(raw)).where(~is_valid_line()))
 
 
 def typed_columns() -> list[Column]:
@@ -118,7 +131,10 @@ def typed_columns() -> list[Column]:
             cols.append(F.col(f))
         else:
             # Only text already known to be NA or an integer reaches the cast;
-            # NA is mapped first because a failing cast is far slower.
+            # NA is mapped first because a failing cast is far slower.  The
+            # projection is a CASE rather than the bare cast the validity
+            # filter uses, which keeps the optimizer's constraint inference
+            # from multiplying over the aliased fields.
             c = F.col(f)
             cols.append(F.when(c != F.lit(FLIGHT_MISSING), c.try_cast("int")).alias(f))
     return cols + [F.col(m) for m in FLIGHT_META_FIELDS]

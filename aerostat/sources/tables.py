@@ -32,6 +32,29 @@ PLANES = "plane_registry"
 AIRPORTS = "airport_list"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input is a handful of files.
+
+    A delivery of thousands of files is already read by as many tasks and
+    is returned unchanged.  A copy held in fewer files than the cluster has
+    cores (one large file may even be a single row group, hence one task)
+    is redistributed round-robin, so that the per-line validation and
+    parsing that follow use every core.  Column pruning still applies: only
+    the columns a query reads are moved.  The task's partition number is
+    attached after the exchange; being non-deterministic, it keeps the
+    optimizer from pushing the validation filters back into the single scan
+    task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return (
+            df.repartition(cores)
+            .withColumn("_spread_partition", F.spark_partition_id())
+            .drop("_spread_partition")
+        )
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
