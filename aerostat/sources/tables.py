@@ -45,6 +45,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     optimizer from pushing the validation filters back into the single scan
     task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if len(df.inputFiles()) < cores:
         return (
