@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: movements, ranking, joins, windows,
+percentiles and graph iterations."""

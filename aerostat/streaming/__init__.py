@@ -1,0 +1 @@
+"""Structured Streaming jobs and incremental batch jobs over arriving files."""
