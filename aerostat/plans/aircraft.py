@@ -99,15 +99,21 @@ def on_time_by_plane_age(
 
 
 def on_time_rate_by_plane_age(
-    spark: SparkSession, folder: str, threshold: int = OLD_AIRCRAFT_YEARS
+    spark: SparkSession, folder: str, threshold: int = OLD_AIRCRAFT_YEARS,
+    denominator: str = "shared",
 ) -> DataFrame:
     """Early arrivals of old and new aircraft, each divided by one shared
     total of all flights with a known delay and a tail number.
 
     One flight scan feeds both the numerators and the denominator: the
     per-(tail, year) counts are left-joined to the registry, so unregistered
-    tails still add to the total.
+    tails still add to the total.  ``denominator="cohort"`` divides by each
+    cohort's own flights instead (see ``on_time_rate_within_cohort``).
     """
+    if denominator == "cohort":
+        return on_time_rate_within_cohort(spark, folder, threshold)
+    if denominator != "shared":
+        raise ValueError(f"unknown denominator {denominator!r}")
     counts = tail_year_counts(load_lines(spark, folder))
     joined = join_dimension(counts, load_plane_years(spark, folder), "tail_num", "left")
     cohort = age_cohort(plane_age("year", "manufacture_year"), threshold)

@@ -67,9 +67,19 @@ def weather_delays_by_airport(spark: SparkSession, folder: str) -> DataFrame:
     return weather_movements(load_lines(spark, folder))
 
 
-def weather_delay_cities(spark: SparkSession, folder: str, k: int = WEATHER_TOP) -> DataFrame:
+def weather_delay_cities(
+    spark: SparkSession, folder: str, k: int = WEATHER_TOP, by: str = "airport"
+) -> DataFrame:
     """The ``k`` airports with the most weather-delayed movements, labelled
-    with their city; an airport missing from the list keeps a NULL city."""
+    with their city; an airport missing from the list keeps a NULL city.
+
+    ``by="city"`` ranks cities instead, summing their airports first (see
+    ``weather_delay_by_city``).
+    """
+    if by == "city":
+        return weather_delay_by_city(spark, folder, k)
+    if by != "airport":
+        raise ValueError(f"unknown grouping {by!r}")
     counts = weather_movements(load_lines(spark, folder))
     top = top_k(counts, [F.desc("weather_delays"), F.asc("airport")], k)
     cities = load_airport_cities(spark, folder, drop_empty=False).withColumnRenamed(

@@ -143,3 +143,23 @@ def test_report_sink_writes_lines_and_refuses_an_existing_folder(spark, folder,
     assert [r.value for r in text] == ["new\t1", "old\t2"]
     with pytest.raises(Exception):
         write_report(report, out)
+
+
+def test_options_name_the_variant_reports(spark, folder):
+    by_city = rows(airports.weather_delay_cities(spark, folder, by="city"), "rank", "city", "weather_delays")
+    assert by_city == [(1, "Chicago", 4), (2, "Denver", 1)]
+    cohort = rows(aircraft.on_time_rate_by_plane_age(spark, folder, denominator="cohort"),
+                  "cohort", "rate")
+    assert cohort == [("new", 0.25), ("old", 1.0)]
+    means = rows(time_slots.best_and_worst_times(spark, folder, measure="mean"),
+                 "dimension", "extreme", "bucket")
+    assert ("month", "best", 2) in means and ("month", "worst", 3) in means
+
+
+def test_command_line_writes_a_report(spark, folder, scratch):
+    from aerostat.__main__ import main
+
+    out = os.path.join(scratch, "busiest")
+    main(["run", "busiest_airports_by_year", "--input", folder, "--output", out])
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines[0] == "2007\tDEN\t2\t1" and len(lines) == 6

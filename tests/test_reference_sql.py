@@ -7,7 +7,9 @@ import pytest
 
 from support import assert_same_rows, data_folder
 
-PLAN_MODULES = ["time_slots", "carriers", "aircraft", "airports", "routes", "quality", "sequences"]
+PLAN_MODULES = [
+    "time_slots", "carriers", "aircraft", "airports", "routes", "quality", "sequences", "samples",
+]
 
 
 def _cases():
