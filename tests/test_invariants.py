@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerostat.plans import aircraft, airports, quality, time_slots
@@ -16,12 +17,11 @@ def test_time_dimensions_share_one_total(spark):
     dims = time_slots.delay_by_time_dimension(spark, folder)
     slots = time_slots.delay_by_time_slot(spark, folder)
     totals = {r["dimension"]: r["t"] for r in dims.groupBy("dimension").agg(F.sum("total_delay").alias("t")).collect()}
-    lines = tables.flight_records(spark, folder)
-    # Each dimension skips only lines missing its own bucket, so the totals can
-    # differ on damaged data; on lines that have all three they agree.
+    # Each dimension skips only the lines missing its own bucket, so every
+    # dimension holds at least the delay of the lines that have all three.
     full = slots.agg(F.sum("total_delay")).first()[0]
+    assert set(totals) == {"month", "day", "hour"}
     assert all(t >= full for t in totals.values())
-    assert lines.count() > 0
 
 
 def test_movements_count_each_flight_twice(spark):
@@ -89,3 +89,19 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_ingest_writer_partitions_by_month_and_keeps_quarantine_apart(spark, scratch):
+    folder = data_folder(SMALL)
+    raw = tables.flight_records(spark, folder)
+    table, rejected = os.path.join(scratch, "flights"), os.path.join(scratch, "quarantine")
+    quality.write_flight_ingest(raw, table, rejected)
+    years = sorted(d for d in os.listdir(table) if d.startswith("year="))
+    assert years and all(
+        any(m.startswith("month=") for m in os.listdir(os.path.join(table, y))) for y in years
+    )
+    back = spark.read.parquet(table)
+    assert back.count() == quality.ingest_flight_records(spark, folder).count()
+    assert spark.read.parquet(rejected).count() == quality.flight_record_quarantine(spark, folder).count()
+    with pytest.raises(Exception):
+        quality.write_flight_ingest(raw, table, rejected)
