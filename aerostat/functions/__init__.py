@@ -15,7 +15,7 @@ from aerostat.functions.times import (
     clock_minutes,
     epoch_day,
     flight_date,
-    reference_hour,
+    report_hour,
     scheduled_departure_time,
 )
 
@@ -23,7 +23,7 @@ __all__ = [
     "age_cohort", "clamp_delay", "clock_hour", "clock_minutes", "count_where",
     "epoch_day", "extract_digits", "flight_date", "is_int_text",
     "is_numeric_or_missing", "is_on_time", "join_fields", "parse_digits",
-    "parse_int", "plane_age", "punctuality", "reference_hour", "report_line",
+    "parse_int", "plane_age", "punctuality", "report_hour", "report_line",
     "scheduled_departure_time", "share", "split_fields",
     "strip_non_alphanumeric", "sum_or_zero", "truncated_mean",
 ]

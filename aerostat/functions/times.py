@@ -15,7 +15,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def reference_hour(t: Column | str) -> Column:
+def report_hour(t: Column | str) -> Column:
     """Arrival hour as the on-time analyses have always read it.
 
     A value under 100 is taken whole as the hour, a longer one by its leading

@@ -67,3 +67,43 @@ LEFT JOIN (SELECT tail_num, max(len) AS longest_run,
         WHERE {REAL_TAIL} AND arr_delay IS NOT NULL)"""
     },
 )
+
+_TURNS = f"""
+  SELECT * FROM (
+    SELECT *, row_number() OVER w AS leg, lag(dest) OVER w AS in_dest,
+           lag(arr_delay) OVER w AS in_arr_delay, lag(arr_time) OVER w AS in_arr_time,
+           lag(crs_arr_time) OVER w AS in_crs_arr_time
+    FROM legs
+    WINDOW w AS (PARTITION BY tail_num, flight_date ORDER BY {_ORDER}))
+  WHERE leg >= 2 AND origin = in_dest
+"""
+
+_MINUTES = "(floor({t} / 100) * 60 + {t} % 100)"
+
+TAIL_TURNAROUND_TIMES_SQL = with_views(
+    f"""
+SELECT tail_num, flight_date, count(*) AS turns,
+       avg({_MINUTES.format(t="crs_dep_time")} - {_MINUTES.format(t="in_crs_arr_time")})
+         AS mean_scheduled_minutes,
+       avg({_MINUTES.format(t="dep_time")} - {_MINUTES.format(t="in_arr_time")}) AS mean_actual_minutes,
+       count(*) FILTER (WHERE {_MINUTES.format(t="crs_dep_time")}
+                              - {_MINUTES.format(t="in_crs_arr_time")} < 30) AS short_turns
+FROM turns GROUP BY tail_num, flight_date
+""",
+    "flights",
+    ctes={"legs": _LEGS, "turns": _TURNS},
+)
+
+DELAY_PROPAGATION_AT_HUBS_SQL = with_views(
+    """
+SELECT origin AS airport, year, month, count(*) AS turns,
+       count(*) FILTER (WHERE in_arr_delay >= 15) AS late_inbound,
+       count(*) FILTER (WHERE in_arr_delay >= 15 AND dep_delay >= 15) AS propagated,
+       CASE WHEN count(*) FILTER (WHERE in_arr_delay >= 15) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE in_arr_delay >= 15 AND dep_delay >= 15))
+                 / (count(*) FILTER (WHERE in_arr_delay >= 15)) END AS propagation_rate
+FROM turns GROUP BY origin, year, month
+""",
+    "flights",
+    ctes={"legs": _LEGS, "turns": _TURNS},
+)

@@ -87,7 +87,7 @@ _DEPENDS = {"typed": ["valid"], "flights": ["valid", "typed"]}
 
 
 # Expressions shared by several statements.
-REFERENCE_HOUR = (
+REPORT_HOUR = (
     "CASE WHEN arr_time >= 0 THEN (CASE WHEN arr_time < 100 THEN arr_time "
     "ELSE CAST(floor(arr_time / 100) AS INTEGER) END) % 24 END"
 )

@@ -12,25 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.functions.delays import clamp_delay, share
-from aerostat.functions.times import clock_hour, reference_hour
+from aerostat.functions.times import clock_hour, report_hour
 from aerostat.operators.ranking import extremes_with_ties
 from aerostat.plans.common import load_current_flights, load_lines
 
-def arrival_hour(hour_rule: str = "reference"):
-    """Arrival hour of ``arr_time`` under ``reference`` or ``clock`` reading.
+def arrival_hour(hour_rule: str = "report"):
+    """Arrival hour of ``arr_time`` under ``report`` or ``clock`` reading.
 
-    ``reference`` takes a value under 100 whole (``45`` is hour 21), the way
+    ``report`` takes a value under 100 whole (``45`` is hour 21), the way
     these reports have always read times; ``clock`` reads ``hhmm`` (``45`` is
     hour 0).  A negative time has no hour under either reading.
     """
-    if hour_rule == "reference":
-        return reference_hour("arr_time")
+    if hour_rule == "report":
+        return report_hour("arr_time")
     if hour_rule == "clock":
         return F.when(F.col("arr_time") >= 0, clock_hour("arr_time"))
     raise ValueError(f"unknown hour rule {hour_rule!r}")
 
 
-def slot_totals(lines: DataFrame, hour_rule: str = "reference") -> DataFrame:
+def slot_totals(lines: DataFrame, hour_rule: str = "report") -> DataFrame:
     """Flights and clamped delay per (month, day_of_week, hour).
 
     Lines need a delay; a missing month, weekday or hour stays a NULL key so
@@ -98,7 +98,7 @@ def best_and_worst_times(
     spark: SparkSession,
     folder: str,
     measure: str = "total",
-    hour_rule: str = "reference",
+    hour_rule: str = "report",
 ) -> DataFrame:
     """Best (lowest) and worst (highest) bucket of each time dimension.
 
@@ -148,21 +148,22 @@ def delay_measure_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_hour_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Flights per arrival hour under the reference and the clock reading.
+    """Flights per arrival hour under the report and the clock reading.
 
     Both readings are counted in one aggregate; all 24 hours are returned,
-    0 where no flight falls.
+    0 where no flight falls.  ``reference_flights`` holds the report reading
+    (``report_hour``) and ``clock_flights`` the clock reading.
     """
     lines = load_lines(spark, folder).where(F.col("arr_time") >= 0)
     readings = F.array(
-        F.struct(F.lit("reference").alias("reading"), reference_hour("arr_time").alias("hour")),
+        F.struct(F.lit("report").alias("reading"), report_hour("arr_time").alias("hour")),
         F.struct(F.lit("clock").alias("reading"), clock_hour("arr_time").alias("hour")),
     )
     counts = (
         lines.select(F.inline(readings))
         .groupBy("hour")
         .agg(
-            F.count(F.when(F.col("reading") == "reference", 1)).alias("reference_flights"),
+            F.count(F.when(F.col("reading") == "report", 1)).alias("reference_flights"),
             F.count(F.when(F.col("reading") == "clock", 1)).alias("clock_flights"),
         )
     )
@@ -182,7 +183,7 @@ def weekday_hour_delay_grid(spark: SparkSession, folder: str) -> DataFrame:
         & F.col("arr_time").isNotNull()
     )
     return (
-        flights.groupBy("day_of_week", reference_hour("arr_time").alias("hour"))
+        flights.groupBy("day_of_week", report_hour("arr_time").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.sum(clamp_delay("arr_delay").cast("bigint")).alias("total_delay"),

@@ -1,9 +1,9 @@
 """DuckDB statements of what the time-slot analyses return."""
 
-from aerostat.plans.sql_views import CLAMPED, CLOCK_HOUR, REFERENCE_HOUR, with_views
+from aerostat.plans.sql_views import CLAMPED, CLOCK_HOUR, REPORT_HOUR, with_views
 
 _TIMED = f"""
-  SELECT month, day_of_week, {REFERENCE_HOUR} AS hour, arr_delay, {CLAMPED} AS clamped
+  SELECT month, day_of_week, {REPORT_HOUR} AS hour, arr_delay, {CLAMPED} AS clamped
   FROM lines WHERE arr_delay IS NOT NULL
 """
 
@@ -94,14 +94,14 @@ FROM dims GROUP BY dimension
 ARRIVAL_HOUR_HISTOGRAM_SQL = with_views(
     f"""
 SELECT CAST(h.hour AS INTEGER) AS hour,
-       (SELECT count(*) FROM timed t WHERE t.reference_hour = h.hour) AS reference_flights,
+       (SELECT count(*) FROM timed t WHERE t.report_hour = h.hour) AS reference_flights,
        (SELECT count(*) FROM timed t WHERE t.clock_hour = h.hour) AS clock_flights
 FROM range(24) h(hour)
 """,
     "lines",
     ctes={
         "timed": f"""
-  SELECT {REFERENCE_HOUR} AS reference_hour, {CLOCK_HOUR.format(t="arr_time")} AS clock_hour
+  SELECT {REPORT_HOUR} AS report_hour, {CLOCK_HOUR.format(t="arr_time")} AS clock_hour
   FROM lines WHERE arr_time >= 0"""
     },
 )
@@ -110,7 +110,7 @@ WEEKDAY_HOUR_DELAY_GRID_SQL = with_views(
     f"""
 SELECT day_of_week, hour, count(*) AS flights, CAST(sum(clamped) AS BIGINT) AS total_delay,
        sum(clamped) / count(*) AS mean_delay
-FROM (SELECT day_of_week, {REFERENCE_HOUR} AS hour, {CLAMPED} AS clamped FROM flights
+FROM (SELECT day_of_week, {REPORT_HOUR} AS hour, {CLAMPED} AS clamped FROM flights
       WHERE arr_delay IS NOT NULL AND day_of_week IS NOT NULL AND arr_time IS NOT NULL)
 WHERE hour IS NOT NULL
 GROUP BY day_of_week, hour

@@ -32,6 +32,6 @@ def test_every_statement_names_a_query():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES)
-def test_query_matches_reference_sql(spark, query, sql, folder):
+def test_query_matches_its_sql(spark, query, sql, folder):
     path = data_folder(folder)
     assert_same_rows(query(spark, path), path, sql)
