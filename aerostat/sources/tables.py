@@ -40,20 +40,16 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     cores (one large file may even be a single row group, hence one task)
     is redistributed round-robin, so that the per-line validation and
     parsing that follow use every core.  Column pruning still applies: only
-    the columns a query reads are moved.  The task's partition number is
-    attached after the exchange; being non-deterministic, it keeps the
-    optimizer from pushing the validation filters back into the single scan
-    task.
+    the columns a query reads are moved.  The always-true filter on the
+    task's partition number is non-deterministic, so the optimizer neither
+    merges the validation filters into it nor pushes them below it: they
+    run after the exchange, in every task, not in the single scan task.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if len(df.inputFiles()) < cores:
-        return (
-            df.repartition(cores)
-            .withColumn("_spread_partition", F.spark_partition_id())
-            .drop("_spread_partition")
-        )
+        return df.repartition(cores).where(F.spark_partition_id() >= 0)
     return df
 
 
