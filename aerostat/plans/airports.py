@@ -224,3 +224,18 @@ def anomalous_airport_days(
     return scored.where((F.col("_sigma") > 0) & (F.col("z") > z_threshold)).select(
         "origin", "flight_date", "departures", "day_mean", "z"
     )
+
+
+def cancellation_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin and month: cancelled flights by reason code, with each
+    reason's share of that origin's cancellations in the month.
+
+    Cancellations are counted per (origin, month, code) first; the share is
+    a window over those few rows (at most one per code).
+    """
+    f = load_current_flights(spark, folder).where(F.col("cancelled") == 1)
+    per = f.groupBy("origin", "year", "month", "cancellation_code").agg(
+        F.count(F.lit(1)).alias("cancelled")
+    )
+    month = Window.partitionBy("origin", "year", "month")
+    return per.withColumn("share", share("cancelled", F.sum("cancelled").over(month)))

@@ -173,3 +173,13 @@ WHERE sigma > 0 AND (day_mean - mu) / sigma > 3
     "flights",
     ctes={"daily": _DAILY},
 )
+
+CANCELLATION_REASON_TREND_SQL = with_views(
+    """
+SELECT origin, year, month, cancellation_code, cancelled,
+       cancelled / sum(cancelled) OVER (PARTITION BY origin, year, month) AS share
+FROM (SELECT origin, year, month, cancellation_code, count(*) AS cancelled
+      FROM flights WHERE cancelled = 1 GROUP BY ALL)
+""",
+    "flights",
+)
