@@ -22,9 +22,14 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), "")
 
 
-def _folded(words: Column) -> Column:
-    """Words in lower case, cheaply: equal words stay equal, whatever stands around them."""
-    return F.transform(words, lambda w: F.lower(F.replace(w, F.lit("Σ"), F.lit("σ"))))
+def _hashes(words: Column) -> Column:
+    """A hash of each word in lower case: equal words stay equal, whatever stands around them."""
+    return F.transform(words, lambda w: F.xxhash64(F.lower(F.replace(w, F.lit("Σ"), F.lit("σ")))))
+
+
+def _key(position: Column, length: int) -> Column:
+    """One hash for the ``length`` word hashes from ``position`` on."""
+    return F.xxhash64(*(F.get("hashes", position + (k - 1)) for k in range(length)))
 
 
 def _passage(words: Column, position: Column, length: Column) -> Column:
@@ -34,11 +39,11 @@ def _passage(words: Column, position: Column, length: Column) -> Column:
 def _windows(items: DataFrame, size: int) -> DataFrame:
     """Each distinct window of the items, with its length, its key and the items that hold it."""
     words = items.select(F.col("item_id").cast("string").alias("item"), _words(F.col("text").cast("string")).alias("words"))
-    words = words.where(F.size("words") > 0).withColumn("folded", _folded(F.col("words")))
+    words = words.where(F.size("words") > 0).withColumn("hashes", _hashes(F.col("words")))
     words = words.withColumn("length", F.least(F.size("words"), F.lit(size)))
     position = F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1))
     windows = words.select("*", position.alias("position")).select(
-        "item", "length", F.xxhash64(F.slice("folded", F.col("position"), F.col("length"))).alias("key"),
+        "item", "length", F.coalesce(*(F.when(F.col("length") == n, _key(F.col("position"), n)) for n in range(1, size + 1))).alias("key"),
         _passage(F.col("words"), F.col("position"), F.col("length")).alias("passage"))
     return windows.groupBy("length", "key", "passage").agg(F.collect_set("item").alias("items"))
 
@@ -70,13 +75,15 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORD
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.col("text")).alias("words"))
     position, length = F.col("position"), F.col("length")
     places = (
-        keyed.where(F.size("words") > 0).withColumn("folded", _folded(F.col("words")))
+        keyed.where(F.size("words") > 0).withColumn("hashes", _hashes(F.col("words")))
         .select("*", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("position"))
-        .select("*", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("length"))
-        .where(position + length <= F.size("words") + 1)
-        .withColumn("key", F.xxhash64(F.slice("folded", position, length)))
     )
-    found = places.join(windows, ["length", "key"]).where(_passage(F.col("words"), position, length) == F.col("passage"))
+    if len(lengths) == 1:
+        places = places.select("*", _key(position, lengths[0]).alias("key"))
+    else:
+        places = places.select("*", F.explode(F.array(*(_key(position, n) for n in lengths)).cast("array<bigint>")).alias("key"))
+    found = places.join(windows, "key").where(position + length <= F.size("words") + 1)
+    found = found.where(_passage(F.col("words"), position, length) == F.col("passage"))
     hits = found.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("position", "length")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
