@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_TRAINING_ROWS = 8000  # of labelled documents, about 30 MB of text; all other work covers every row
+MAX_TRAINING_ROWS = 5000  # of labelled documents, about 20 MB of text; all other work covers every row
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
