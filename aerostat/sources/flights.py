@@ -14,12 +14,11 @@ Three views of the flight table are used by the analyses:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostat.functions.numbers import is_numeric_or_missing, parse_int
 from aerostat.functions.text import join_fields
-from aerostat.sources.tables import spread_small_input
 from aerostat.schemas import (
     FLIGHT_FIELDS,
     FLIGHT_HEADER_WORD,
@@ -106,12 +105,12 @@ def with_rejection(lines: DataFrame) -> DataFrame:
 
 def valid_lines(raw: DataFrame) -> DataFrame:
     """Data lines that pass validation, still as delivered text."""
-    return data_lines(spread_small_input(raw)).where(is_valid_line())
+    return data_lines(raw).where(is_valid_line())
 
 
 def invalid_lines(raw: DataFrame) -> DataFrame:
     """Data lines that fail validation, with ``reason`` and ``bad_field``."""
-    return with_rejection(data_lines(spread_small_input(raw)).where(~is_valid_line()))
+    return with_rejection(data_lines(raw).where(~is_valid_line()))
 
 
 def typed_columns() -> list[Column]:
@@ -162,19 +161,13 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
 def latest_per_identity(typed: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keep, per flight identity, the row of the latest delivery.
 
-    The latest delivery is the greatest ``(received_at, source_file)``.  The
-    choice is a ``max`` over a struct led by those two fields, so it is an
-    ordinary aggregate: Spark combines it map-side before the shuffle, the
-    result does not depend on partitioning or order, and merging a file twice
-    changes nothing.
+    The latest delivery is the greatest ``(received_at, source_file)``; lines of one
+    flight within a file are identical, so it does not matter which of them stays.
+    Only the identity, those two fields and the columns that a query reads are
+    shuffled, since Catalyst prunes all others below the window.
     """
-    keys = keys or FLIGHT_IDENTITY
-    rest = [c for c in typed.columns if c not in keys and c not in FLIGHT_META_FIELDS]
-    latest = F.max(F.struct("received_at", "source_file", *rest)).alias("_latest")
-    out = typed.groupBy(*keys).agg(latest)
-    return out.select(
-        *[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in typed.columns]
-    )
+    latest_first = Window.partitionBy(*(keys or FLIGHT_IDENTITY)).orderBy(F.desc("received_at"), F.desc("source_file"))
+    return typed.withColumn("_place", F.row_number().over(latest_first)).where("_place = 1").drop("_place")
 
 
 def current_flights(raw: DataFrame) -> DataFrame:

@@ -32,35 +32,10 @@ PLANES = "plane_registry"
 AIRPORTS = "airport_list"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input is a handful of files.
-
-    A delivery of thousands of files is already read by as many tasks and
-    is returned unchanged.  A copy held in fewer files than the cluster has
-    cores (one large file may even be a single row group, hence one task)
-    is redistributed round-robin, so that the per-line validation and
-    parsing that follow use every core.  Column pruning still applies: only
-    the columns a query reads are moved.  The always-true filter on the
-    task's partition number is non-deterministic, so the optimizer neither
-    merges the validation filters into it nor pushes them below it: they
-    run after the exchange, in every task, not in the single scan task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores).where(F.spark_partition_id() >= 0)
-    return df
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
-
-
 def flight_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw flight lines: 29 text fields, ``source_file`` and ``received_at``."""
     return spark.read.schema(RAW_FLIGHT_DDL).parquet(table_path(folder, FLIGHTS))
