@@ -1,9 +1,8 @@
 """Column expressions shared by the analyses; all are built-in Spark functions."""
 
-from aerostat.functions.classify import age_cohort, is_on_time, plane_age, punctuality
+from aerostat.functions.classify import age_cohort, plane_age, punctuality
 from aerostat.functions.delays import clamp_delay, count_where, share, sum_or_zero, truncated_mean
 from aerostat.functions.numbers import (
-    extract_digits,
     is_int_text,
     is_numeric_or_missing,
     parse_digits,
@@ -21,8 +20,8 @@ from aerostat.functions.times import (
 
 __all__ = [
     "age_cohort", "clamp_delay", "clock_hour", "clock_minutes", "count_where",
-    "epoch_day", "extract_digits", "flight_date", "is_int_text",
-    "is_numeric_or_missing", "is_on_time", "join_fields", "parse_digits",
+    "epoch_day", "flight_date", "is_int_text",
+    "is_numeric_or_missing", "join_fields", "parse_digits",
     "parse_int", "plane_age", "punctuality", "report_hour", "report_line",
     "scheduled_departure_time", "share", "split_fields",
     "strip_non_alphanumeric", "sum_or_zero", "truncated_mean",

@@ -13,11 +13,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_on_time(arr_delay: Column | str) -> Column:
-    """On time means strictly early: a delay of 0 is not on time."""
-    return _col(arr_delay) < 0
-
-
 def punctuality(arr_delay: Column | str) -> Column:
     """``on_time`` for an early arrival, ``delayed`` otherwise, NULL if unknown."""
     d = _col(arr_delay)

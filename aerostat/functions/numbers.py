@@ -51,11 +51,6 @@ def parse_digits(c: Column | str) -> Column:
     return F.when(c.rlike(DIGITS_PATTERN), c.try_cast("int"))
 
 
-def extract_digits(c: Column | str) -> Column:
-    """Keep only the digits of a text (a minus sign goes too) and parse them."""
-    return parse_digits(F.regexp_replace(_col(c), r"[^0-9]", ""))
-
-
 def is_numeric_or_missing(c: Column | str, missing: str = "NA") -> Column:
     """True for the missing marker or a parsable integer; NULL stays NULL."""
     c = _col(c)

@@ -15,7 +15,7 @@ from aerostat.session import checkpoint_dir
 
 DAMPING = 0.85
 PAGERANK_MAX_ITERATIONS = 200
-PAGERANK_TOLERANCE = 1e-10
+PAGERANK_TOLERANCE = 1e-6
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def pagerank(
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and ``weight``.
     A node's rank flows along its out-edges in proportion to their weight;
     the rank of nodes without out-edges is spread over all nodes.  Iteration
-    stops when no rank changes by more than ``tolerance`` relative.
+    stops when no rank changes by more than ``tolerance`` relative, and raises an
+    error if that takes more than ``max_iterations``.
     Returns ``node`` and ``rank`` (summing to 1).
     """
     n = nodes.count()
@@ -50,7 +51,7 @@ def pagerank(
     )
     state = _cut(state)
     everything = Window.partitionBy()
-    for step in range(max_iterations):
+    for _ in range(max_iterations):
         flows = (
             shares.join(state.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -76,8 +77,8 @@ def pagerank(
         ).first()["c"]
         state = new_state.drop("_previous")
         if change is None or change < tolerance:
-            break
-    return state.select("node", "rank")
+            return state.select("node", "rank")
+    raise RuntimeError(f"ranks still changed after {max_iterations} iterations")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostat.sources.sinks import writes_report
 from aerostat.functions.classify import OLD_AIRCRAFT_YEARS, age_cohort, plane_age
 from aerostat.functions.delays import count_where, share
 from aerostat.functions.times import flight_date
-from aerostat.operators.joins import join_dimension
 from aerostat.operators.movements import airport_movements
 from aerostat.plans.common import (
     load_current_flights,
@@ -82,13 +82,14 @@ def _cohort_rows(totals: DataFrame, cols: dict[str, tuple[str, str]]) -> DataFra
     return totals.select(F.inline(rows))
 
 
+@writes_report
 def on_time_by_plane_age(
     spark: SparkSession, folder: str, threshold: int = OLD_AIRCRAFT_YEARS
 ) -> DataFrame:
     """Early arrivals flown by aircraft older than ``threshold`` years and by
     the others.  Unregistered aircraft drop out; always two rows."""
     counts = tail_year_counts(load_lines(spark, folder)).where(F.col("early") > 0)
-    joined = join_dimension(counts, load_plane_years(spark, folder), "tail_num", "inner")
+    joined = counts.join(load_plane_years(spark, folder), "tail_num", "inner")
     cohort = age_cohort(plane_age("year", "manufacture_year"), threshold)
     totals = joined.agg(
         F.coalesce(F.sum(F.when(cohort == "old", F.col("early"))), F.lit(0)).alias("old"),
@@ -98,6 +99,7 @@ def on_time_by_plane_age(
     return out.select("cohort", F.col("on_time_flights").cast("bigint"))
 
 
+@writes_report
 def on_time_rate_by_plane_age(
     spark: SparkSession, folder: str, threshold: int = OLD_AIRCRAFT_YEARS,
     denominator: str = "shared",
@@ -115,7 +117,7 @@ def on_time_rate_by_plane_age(
     if denominator != "shared":
         raise ValueError(f"unknown denominator {denominator!r}")
     counts = tail_year_counts(load_lines(spark, folder))
-    joined = join_dimension(counts, load_plane_years(spark, folder), "tail_num", "left")
+    joined = counts.join(load_plane_years(spark, folder), "tail_num", "left")
     cohort = age_cohort(plane_age("year", "manufacture_year"), threshold)
     totals = joined.agg(
         F.coalesce(F.sum(F.when(cohort == "old", F.col("early"))), F.lit(0)).alias("old"),
@@ -139,7 +141,7 @@ def on_time_rate_within_cohort(
     counts = lines.groupBy("tail_num", "year").agg(
         F.count(F.lit(1)).alias("n"), count_where(F.col("arr_delay") < 0).alias("early")
     )
-    joined = join_dimension(counts, load_plane_years(spark, folder), "tail_num", "inner")
+    joined = counts.join(load_plane_years(spark, folder), "tail_num", "inner")
     cohort = age_cohort(plane_age("year", "manufacture_year"), threshold)
     totals = joined.agg(
         *[
@@ -168,7 +170,7 @@ def plane_age_classification(
         .select("tail_num", "year")
         .distinct()
     )
-    joined = join_dimension(pairs, load_plane_years(spark, folder), "tail_num", "inner")
+    joined = pairs.join(load_plane_years(spark, folder), "tail_num", "inner")
     age = plane_age("year", "manufacture_year")
     return joined.select(
         "tail_num", "year", "manufacture_year", age.alias("age"),
@@ -184,7 +186,7 @@ def plane_age_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
         count_where(F.col("arr_delay") < 0).alias("early"),
         F.sum(F.col("arr_delay").cast("bigint")).alias("delay_sum"),
     )
-    joined = join_dimension(per, load_plane_years(spark, folder), "tail_num", "inner")
+    joined = per.join(load_plane_years(spark, folder), "tail_num", "inner")
     return (
         joined.groupBy(plane_age("year", "manufacture_year").alias("age"))
         .agg(F.sum("n").alias("flights"), F.sum("early").alias("on_time"),
@@ -202,7 +204,7 @@ def fleet_age_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     each aircraft weighing once however often it flew."""
     f = load_current_flights(spark, folder)
     tails = f.select(F.col("unique_carrier").alias("carrier"), "year", "tail_num").distinct()
-    joined = join_dimension(tails, load_plane_years(spark, folder), "tail_num", "inner")
+    joined = tails.join(load_plane_years(spark, folder), "tail_num", "inner")
     return joined.groupBy("carrier", "year").agg(
         F.count(F.lit(1)).alias("aircraft"),
         F.avg(plane_age("year", "manufacture_year")).alias("mean_age"),
@@ -215,7 +217,7 @@ def manufacturer_on_time_rates(spark: SparkSession, folder: str) -> DataFrame:
     per_tail = f.groupBy("tail_num").agg(
         F.count(F.lit(1)).alias("n"), count_where(F.col("arr_delay") < 0).alias("early")
     )
-    joined = join_dimension(per_tail, load_plane_manufacturers(spark, folder), "tail_num", "inner")
+    joined = per_tail.join(load_plane_manufacturers(spark, folder), "tail_num", "inner")
     return (
         joined.groupBy("manufacturer")
         .agg(F.sum("n").cast("bigint").alias("flights"),
@@ -252,7 +254,7 @@ def unknown_tail_flights(spark: SparkSession, folder: str) -> DataFrame:
     planes = load_plane_years(spark, folder).select(
         "tail_num", F.lit(True).alias("_registered")
     )
-    joined = join_dimension(per_tail, planes, "tail_num", "left")
+    joined = per_tail.join(planes, "tail_num", "left")
     missing = F.col("tail_num").isNull() | F.col("tail_num").isin("", "0")
     return joined.groupBy("carrier").agg(
         F.sum("n").cast("bigint").alias("flights"),

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerostat.sources.sinks import writes_report
 from aerostat.functions.delays import count_where, share
 from aerostat.functions.times import flight_date, clock_hour
-from aerostat.operators.joins import join_dimension
 from aerostat.operators.movements import airport_ends, airport_movements
 from aerostat.operators.ranking import competition_rank, top_k, top_k_per_group
 from aerostat.operators.windows import trailing_days
@@ -35,6 +35,7 @@ def airport_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return traffic_by_year(load_lines(spark, folder))
 
 
+@writes_report
 def busiest_airports_by_year(
     spark: SparkSession, folder: str, k: int = BUSIEST_PER_YEAR
 ) -> DataFrame:
@@ -67,6 +68,7 @@ def weather_delays_by_airport(spark: SparkSession, folder: str) -> DataFrame:
     return weather_movements(load_lines(spark, folder))
 
 
+@writes_report
 def weather_delay_cities(
     spark: SparkSession, folder: str, k: int = WEATHER_TOP, by: str = "airport"
 ) -> DataFrame:
@@ -85,7 +87,7 @@ def weather_delay_cities(
     cities = load_airport_cities(spark, folder, drop_empty=False).withColumnRenamed(
         "iata", "airport"
     )
-    return join_dimension(top, cities, "airport", "left").select(
+    return top.join(cities, "airport", "left").select(
         "airport", "city", "weather_delays", F.col("rank").cast("int")
     )
 
@@ -98,7 +100,7 @@ def weather_delay_by_city(spark: SparkSession, folder: str, k: int = WEATHER_TOP
         "iata", "airport"
     )
     per_city = (
-        join_dimension(counts, cities, "airport", "inner")
+        counts.join(cities, "airport", "inner")
         .groupBy("city")
         .agg(F.sum("weather_delays").cast("bigint").alias("weather_delays"))
     )
@@ -152,7 +154,7 @@ def orphan_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
         F.max("flight_date").alias("last_date"),
     )
     cities = load_airport_cities(spark, folder).select(F.col("iata").alias("airport"))
-    return join_dimension(per, cities, "airport", "left_anti")
+    return per.join(cities, "airport", "left_anti")
 
 
 def weather_delay_minutes_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +166,7 @@ def weather_delay_minutes_by_city_month(spark: SparkSession, folder: str) -> Dat
     )
     cities = load_airport_cities(spark, folder).withColumnRenamed("iata", "origin")
     return (
-        join_dimension(per, cities, "origin", "inner")
+        per.join(cities, "origin", "inner")
         .groupBy("city", "year", "month")
         .agg(F.sum("flights").cast("bigint").alias("flights"),
              F.sum("weather_minutes").cast("bigint").alias("weather_minutes"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerostat.sources.sinks import writes_report
 from aerostat.functions.delays import clamp_delay, count_where, share, sum_or_zero, truncated_mean
 from aerostat.operators.ranking import argmax_with_ties, dense_position
 from aerostat.plans.common import load_current_flights, load_lines
@@ -56,6 +57,7 @@ def delay_leaders(spark: SparkSession, folder: str, delayed_only: bool = False)
     )
 
 
+@writes_report
 def carrier_delay_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Most flights of known delay, and highest truncated mean clamped delay."""
     return delay_leaders(spark, folder, delayed_only=False)

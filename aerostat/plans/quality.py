@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostat.sources.sinks import writes_table
 from aerostat.functions.delays import count_where
 from aerostat.functions.numbers import SIGNED_INT_PATTERN, parse_int
 from aerostat.functions.times import flight_date
@@ -36,21 +37,25 @@ from aerostat.sources.tables import airport_list, flight_records, plane_registry
 FLIGHT_TABLE_PARTITIONS = ["year", "month"]
 
 
+@writes_table("year", "month")
 def ingest_flight_records(spark: SparkSession, folder: str) -> DataFrame:
     """The typed flight table: one row per valid data line, repeats kept."""
     return typed_flights(flight_records(spark, folder))
 
 
+@writes_table()
 def flight_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Data lines that fail validation, each with its reason and first bad field."""
     return quarantined_lines(flight_records(spark, folder))
 
 
+@writes_table()
 def ingest_plane_registry(spark: SparkSession, folder: str) -> DataFrame:
     """One manufacture year per registration from complete registry lines."""
     return plane_years(plane_registry(spark, folder))
 
 
+@writes_table()
 def ingest_airport_list(spark: SparkSession, folder: str) -> DataFrame:
     """One normalised city per normalised airport code."""
     return airport_cities(airport_list(spark, folder), drop_empty=True)

@@ -85,7 +85,8 @@ TAIL_TURNAROUND_TIMES_SQL = with_views(
 SELECT tail_num, flight_date, count(*) AS turns,
        avg({_MINUTES.format(t="crs_dep_time")} - {_MINUTES.format(t="in_crs_arr_time")})
          AS mean_scheduled_minutes,
-       avg({_MINUTES.format(t="dep_time")} - {_MINUTES.format(t="in_arr_time")}) AS mean_actual_minutes,
+       avg({_MINUTES.format(t="crs_dep_time")} - {_MINUTES.format(t="in_crs_arr_time")}
+           + dep_delay - in_arr_delay) AS mean_actual_minutes,
        count(*) FILTER (WHERE {_MINUTES.format(t="crs_dep_time")}
                               - {_MINUTES.format(t="in_crs_arr_time")} < 30) AS short_turns
 FROM turns GROUP BY tail_num, flight_date

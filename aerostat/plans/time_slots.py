@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostat.sources.sinks import writes_report
 from aerostat.functions.delays import clamp_delay, share
 from aerostat.functions.times import clock_hour, report_hour
 from aerostat.operators.ranking import extremes_with_ties
@@ -117,6 +118,7 @@ def best_and_worst_times(
     raise ValueError(f"unknown measure {measure!r}")
 
 
+@writes_report
 def best_and_worst_times_to_fly(spark: SparkSession, folder: str) -> DataFrame:
     """Month, weekday and arrival hour with the lowest and highest total
     clamped arrival delay, ties kept."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings that matter at every scale: adaptive execution re-plans joins and
@@ -15,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Few flights are delivered twice, so sorting each task's rows before the
+    # shuffle, to drop repeats early, costs more than it saves.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Streaming state (windows, running counts, alert state) lives in RocksDB
@@ -52,15 +58,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which
-    writes to this folder.  It must be visible to every executor, so it is
-    never invented here: it comes from ``spark.checkpoint.dir`` or from an
-    earlier ``SparkContext.setCheckpointDir``.
+    writes to this folder.  It must be visible to every executor, so it comes
+    from ``spark.checkpoint.dir`` or from an earlier ``SparkContext.setCheckpointDir``.
+    Only a local session, which has no other executors, gets a temporary one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local") and "cluster" not in sc.master:
+        configured = tempfile.mkdtemp(prefix="aerostat-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; iterative jobs need a shared "
@@ -68,3 +76,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(configured)
     return configured
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path beside the checkpoints, shared by all executors, that nothing uses yet."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostat.functions.text import report_line
+from aerostat.session import new_folder
 
 
 def report_lines(report: DataFrame) -> DataFrame:
@@ -14,13 +18,12 @@ def report_lines(report: DataFrame) -> DataFrame:
 
 
 def write_report(
-    report: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = True
+    report: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = False
 ) -> None:
     """Write a report as text lines to a new folder; fail if it exists.
 
-    Reports are small (a few rows per group), so by default they are sorted
-    and written as one file that a person can read.  For large outputs pass
-    ``single_file=False`` to keep the writers parallel.
+    Writers stay parallel; ``single_file=True`` gives one file that a person can
+    read, for reports of a few rows per group.
     """
     lines = report
     if order_by:
@@ -40,11 +43,42 @@ def write_table(
     """Write a Parquet table, partitioned on disk by ``partition_by``.
 
     Rows are clustered by the partition columns first, so each task writes
-    few files per partition instead of one per partition value it meets.
+    few files; adaptive execution splits a partition that is too large for one.
     """
-    writer_df = df
     if partition_by:
-        writer_df = df.repartition(*[F.col(c) for c in partition_by])
-        writer_df.write.mode(mode).partitionBy(*partition_by).parquet(path)
-    else:
-        writer_df.write.mode(mode).parquet(path)
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode(mode).parquet(path, partitionBy=partition_by)
+
+
+def writes_report(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an analysis write its report as text lines before it returns the rows.
+
+    The new keyword ``output`` names the folder, which must not exist; without it a
+    new one is made beside the checkpoints.  The rows are saved first, so they are
+    computed once.
+    """
+
+    @functools.wraps(plan)
+    def written(spark, folder, *args, output: str | None = None, **options) -> DataFrame:
+        path = output or new_folder(spark, f"reports/{plan.__name__}")
+        report = plan(spark, folder, *args, **options).checkpoint()
+        write_report(report, path, single_file=True)
+        return report
+
+    return written
+
+
+def writes_table(*partition_by: str) -> Callable:
+    """Make an ingest write its table to ``output`` (as for reports) and return it as read back."""
+
+    def decorate(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(plan)
+        def written(spark, folder, *args, output: str | None = None, **options) -> DataFrame:
+            path = output or new_folder(spark, f"tables/{plan.__name__}")
+            table = plan(spark, folder, *args, **options)
+            write_table(table, path, list(partition_by) or None)
+            return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+        return written
+
+    return decorate

@@ -1,4 +1,7 @@
-"""The physical plans have the shape the analyses are designed for."""
+"""The physical plans have the shape the analyses are designed for.
+
+``__wrapped__`` is an analysis before it writes and saves its report.
+"""
 
 from aerostat.plans import aircraft, airports, carriers, time_slots
 from support import data_folder
@@ -11,7 +14,7 @@ def plan_text(df) -> str:
 
 
 def test_scan_reads_only_the_needed_columns(spark):
-    df = airports.busiest_airports_by_year(spark, data_folder(FOLDER))
+    df = airports.busiest_airports_by_year.__wrapped__(spark, data_folder(FOLDER))
     plan = plan_text(df)
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     schema = scan.split("ReadSchema: ")[1]
@@ -25,13 +28,22 @@ def test_header_filter_reaches_the_scan(spark):
 
 
 def test_registry_is_broadcast_and_flights_aggregated_before_the_join(spark):
-    df = aircraft.on_time_by_plane_age(spark, data_folder(FOLDER))
+    df = aircraft.on_time_by_plane_age.__wrapped__(spark, data_folder(FOLDER))
     df.collect()
     plan = plan_text(df)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert plan.count("HashAggregate") >= 2
 
 
+def test_current_flights_move_only_the_columns_of_a_query(spark):
+    plan = plan_text(carriers.carrier_monthly_scorecard(spark, data_folder(FOLDER)))
+    assert "RoundRobin" not in plan
+    window = plan[plan.index("Window ") :]
+    moved = next(line for line in window[window.index("Exchange") :].splitlines() if "Project [" in line)
+    assert "received_at" in moved and "arr_delay" in moved
+    assert "taxi_out" not in moved and "distance" not in moved
+
+
 def test_time_dimensions_use_grouping_sets_over_slots(spark):
     plan = plan_text(time_slots.delay_by_time_dimension(spark, data_folder(FOLDER)))
     assert "Expand" in plan
