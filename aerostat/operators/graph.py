@@ -11,18 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostat.session import checkpoint_dir
+from aerostat.session import checkpointed
 
 DAMPING = 0.85
 PAGERANK_MAX_ITERATIONS = 200
 PAGERANK_TOLERANCE = 1e-6
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -45,11 +40,11 @@ def pagerank(
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_share"))
     )
-    shares = _cut(shares)
+    shares = checkpointed(shares)
     state = nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.lit(1.0 / n).alias("rank"), F.col("_out").isNull().alias("_dangling")
     )
-    state = _cut(state)
+    state = checkpointed(state)
     everything = Window.partitionBy()
     for _ in range(max_iterations):
         flows = (
@@ -71,7 +66,7 @@ def pagerank(
                 F.col("rank").alias("_previous"),
             )
         )
-        new_state = _cut(new_state)
+        new_state = checkpointed(new_state)
         change = new_state.agg(
             F.max(F.abs(F.col("rank") - F.col("_previous")) / F.col("rank")).alias("c")
         ).first()["c"]
@@ -90,8 +85,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
                                                            F.col("src").alias("dst")))
-    links = _cut(links.where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(nodes.select("node", F.col("node").alias("component")))
+    links = checkpointed(links.where(F.col("src") != F.col("dst")).distinct())
+    labels = checkpointed(nodes.select("node", F.col("node").alias("component")))
     while True:
         offers = (
             links.join(labels.select(F.col("node").alias("src"), "component"), "src")
@@ -103,7 +98,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.least("component", F.coalesce("_offer", "component")).alias("component"),
             (F.col("_offer") < F.col("component")).alias("_changed"),
         )
-        updated = _cut(updated)
+        updated = checkpointed(updated)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
@@ -117,8 +112,8 @@ def breadth_first_hops(sources: DataFrame, edges: DataFrame) -> DataFrame:
     ``dst``.  Returns ``node``, ``source`` and ``hops`` (0 for the source).
     The frontier grows one hop per iteration and stops when it is empty.
     """
-    links = _cut(edges.select("src", "dst").distinct())
-    visited = _cut(sources.select("node", "source", F.lit(0).alias("hops")))
+    links = checkpointed(edges.select("src", "dst").distinct())
+    visited = checkpointed(sources.select("node", "source", F.lit(0).alias("hops")))
     frontier = visited
     hops = 0
     while True:
@@ -130,7 +125,7 @@ def breadth_first_hops(sources: DataFrame, edges: DataFrame) -> DataFrame:
             .join(visited.select("node", "source"), ["node", "source"], "left_anti")
             .withColumn("hops", F.lit(hops))
         )
-        frontier = _cut(reached)
+        frontier = checkpointed(reached)
         if frontier.limit(1).count() == 0:
             return visited
-        visited = _cut(visited.unionByName(frontier))
+        visited = checkpointed(visited.unionByName(frontier))

@@ -15,7 +15,6 @@ from aerostat.sources.sinks import writes_report
 from aerostat.functions.classify import OLD_AIRCRAFT_YEARS, age_cohort, plane_age
 from aerostat.functions.delays import count_where, share
 from aerostat.functions.times import flight_date
-from aerostat.operators.movements import airport_movements
 from aerostat.plans.common import (
     load_current_flights,
     load_lines,
@@ -230,18 +229,12 @@ def tail_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """Per aircraft and year: flights, miles, airborne minutes and the number
     of distinct airports served (origin or destination)."""
     f = load_current_flights(spark, folder).where(real_tail() & (F.col("cancelled") == 0))
-    totals = f.groupBy("tail_num", "year").agg(
+    served = F.array_union(F.collect_set("origin"), F.collect_set("dest"))  # no longer than the airport list
+    return f.groupBy("tail_num", "year").agg(
         F.count(F.lit(1)).alias("flights"),
         F.sum(F.col("distance").cast("bigint")).alias("miles"),
         F.coalesce(F.sum(F.col("air_time").cast("bigint")), F.lit(0)).alias("air_minutes"),
-    )
-    airports = (
-        airport_movements(f, ["tail_num", "year"]).distinct()
-        .groupBy("tail_num", "year").agg(F.count(F.lit(1)).alias("airports"))
-    )
-    return totals.join(airports, ["tail_num", "year"], "left").select(
-        "tail_num", "year", "flights", "miles", "air_minutes",
-        F.coalesce("airports", F.lit(0)).cast("bigint").alias("airports"),
+        F.size(served).cast("bigint").alias("airports"),
     )
 
 

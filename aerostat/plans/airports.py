@@ -130,15 +130,13 @@ def airport_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 def year_over_year_airport_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Movements per airport and year with the change from the year before.
 
-    The prior year is matched by value (``year - 1``), so a gap year gives
-    no prior; both sides are already aggregated and share the airport key.
+    A year without movements gives the next one no prior.
     """
     moves = airport_movements(load_current_flights(spark, folder), ["year"])
     per = moves.groupBy("airport", "year").agg(F.count(F.lit(1)).alias("movements"))
-    prior = per.select(
-        "airport", (F.col("year") + 1).alias("year"), F.col("movements").alias("prior_movements")
-    )
-    out = per.join(prior, ["airport", "year"], "left")
+    by_year = Window.partitionBy("airport").orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    out = per.withColumn("prior_movements", F.when(follows, F.lag("movements").over(by_year)))
     growth = share(F.col("movements") - F.col("prior_movements"), "prior_movements")
     return out.select("airport", "year", "movements", "prior_movements", growth.alias("growth"))
 

@@ -10,35 +10,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostat.functions.delays import count_where
 from aerostat.operators.graph import breadth_first_hops, connected_components, pagerank
 from aerostat.operators.ranking import top_k
 from aerostat.plans.common import load_current_flights
+from aerostat.session import checkpointed
 
 
-def _nodes(flights: DataFrame) -> DataFrame:
-    ends = flights.select(F.explode(F.array("origin", "dest")).alias("node"))
+def _routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per directed route, and how many of them flew as planned; saved,
+    since nodes, edges and every iteration read it."""
+    as_planned = (F.col("cancelled") == 0) & (F.col("diverted") == 0)
+    return checkpointed(
+        load_current_flights(spark, folder)
+        .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("flights"), count_where(as_planned).alias("flown"))
+    )
+
+
+def _nodes(routes: DataFrame) -> DataFrame:
+    ends = routes.select(F.explode(F.array("src", "dst")).alias("node"))
     return ends.where(F.col("node").isNotNull()).distinct()
 
 
 def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of each airport over routes weighted by flight counts
     (damping 0.85; flights from an airport to itself are skipped)."""
-    f = load_current_flights(spark, folder)
-    edges = (
-        f.where(F.col("origin") != F.col("dest"))
-        .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    )
-    ranks = pagerank(_nodes(f), edges)
+    routes = _routes(spark, folder)
+    edges = routes.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("flights").cast("double").alias("weight"))
+    ranks = pagerank(_nodes(routes), edges)
     return ranks.select(F.col("node").alias("airport"), "rank")
 
 
 def airport_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of airports linked by any flight in either direction, named by
     their smallest code, with their size."""
-    f = load_current_flights(spark, folder)
-    edges = f.select(F.col("origin").alias("src"), F.col("dest").alias("dst")).distinct()
-    labels = connected_components(_nodes(f), edges)
+    routes = _routes(spark, folder)
+    labels = connected_components(_nodes(routes), routes)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("airport"), "component", "component_size"
@@ -48,13 +56,11 @@ def airport_connected_components(spark: SparkSession, folder: str) -> DataFrame:
 def min_hops_from_hub(spark: SparkSession, folder: str) -> DataFrame:
     """Fewest flight legs from the busiest departure airport to each airport
     it reaches, over flights that were neither cancelled nor diverted."""
-    f = load_current_flights(spark, folder)
-    departures = f.groupBy("origin").agg(F.count(F.lit(1)).alias("n"))
-    hub = top_k(departures, [F.desc("n"), F.asc("origin")], 1).select(
-        F.col("origin").alias("node"), F.col("origin").alias("source")
+    routes = _routes(spark, folder)
+    departures = routes.groupBy("src").agg(F.sum("flights").alias("n"))
+    hub = top_k(departures, [F.desc("n"), F.asc("src")], 1).select(
+        F.col("src").alias("node"), F.col("src").alias("source")
     )
-    flown = f.where((F.col("cancelled") == 0) & (F.col("diverted") == 0))
-    edges = flown.select(F.col("origin").alias("src"), F.col("dest").alias("dst"))
-    hops = breadth_first_hops(hub, edges)
+    hops = breadth_first_hops(hub, routes.where("flown > 0"))
     return hops.select(F.col("node").alias("airport"), F.col("source").alias("hub"),
                        F.col("hops").cast("int"))

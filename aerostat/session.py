@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at every scale: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and splits skewed join
@@ -78,6 +78,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that later steps only read it."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path beside the checkpoints, shared by all executors, that nothing uses yet."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
