@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.sources.sinks import writes_report
-from aerostat.functions.classify import OLD_AIRCRAFT_YEARS, age_cohort, plane_age
+from aerostat.functions.classify import OLD_AIRCRAFT_YEARS, age_cohort, plane_age, punctuality
 from aerostat.functions.delays import count_where, share
 from aerostat.functions.times import flight_date
 from aerostat.plans.common import (
@@ -44,7 +44,7 @@ def tail_year_counts(lines: DataFrame) -> DataFrame:
         .groupBy("tail_num", "year")
         .agg(
             F.count(F.lit(1)).alias("eligible"),
-            count_where(F.col("arr_delay") < 0).alias("early"),
+            count_where(punctuality("arr_delay") == "on_time").alias("early"),
         )
     )
 

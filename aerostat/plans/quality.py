@@ -21,9 +21,10 @@ from aerostat.schemas import (
     FLIGHT_MISSING,
     FLIGHT_NUMERIC_FIELDS,
 )
+from aerostat.session import new_folder
 from aerostat.sources.airports import airport_cities
+from aerostat.sources.current_table import read_current_flights
 from aerostat.sources.flights import (
-    current_flights,
     data_lines,
     quarantined_lines,
     typed_flights,
@@ -32,6 +33,7 @@ from aerostat.sources.flights import (
 from aerostat.sources.registry import plane_years
 from aerostat.sources.sinks import write_table
 from aerostat.sources.tables import airport_list, flight_records, plane_registry
+from aerostat.streaming.incremental import merge_new_files
 
 # The typed flight table is laid out on disk by flight month.
 FLIGHT_TABLE_PARTITIONS = ["year", "month"]
@@ -61,10 +63,16 @@ def ingest_airport_list(spark: SparkSession, folder: str) -> DataFrame:
     return airport_cities(airport_list(spark, folder), drop_empty=True)
 
 
-def upsert_flight_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_flight_corrections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One current row per flight identity; the latest delivery replaces
-    earlier ones (ties: the greatest source file)."""
-    return current_flights(flight_records(spark, folder))
+    earlier ones (ties: the greatest source file).
+
+    Merges the files that the current flight table in ``output`` does not hold yet,
+    and returns that table; without ``output`` a new one is made beside the checkpoints.
+    """
+    table = output or new_folder(spark, "tables/current_flights")
+    merge_new_files(spark, flight_records(spark, folder), table)
+    return read_current_flights(spark, table)
 
 
 def write_flight_ingest(raw: DataFrame, table_path: str, quarantine_path: str,
