@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,7 @@ from aerostat.llm.components import saved
 from aerostat.session import checkpoint_dir
 
 LEAST_SHARED_BYTES = 1000
-RECORDS_PER_FILE = 10_000
+RECORDS_PER_FILE = 2_000  # readers hold a file compressed, so its size must stay moderate
 RECORD_END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
@@ -77,20 +79,31 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_SHARED_
         lineSep=RECORD_END, compression="gzip", maxRecordsPerFile=RECORDS_PER_FILE).text(path)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
-    """WARC headers, HTTP headers and payload of each record."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        first, *lines = archive[at:end].decode().split("\r\n")
-        if not first.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        header = dict(line.split(": ", 1) for line in lines)
-        stop = end + 4 + int(header["Content-Length"])
-        http_end = archive.index(b"\r\n\r\n", end + 4, stop)
-        http = dict(line.split(": ", 1) for line in archive[end + 4 : http_end].decode().split("\r\n")[1:])
-        yield header, http, archive[http_end + 4 : stop]
-        at = stop + len(RECORD_END)
+def _header_lines(archive: BinaryIO) -> list[str]:
+    """Lines up to the next blank one; none at the end of the archive."""
+    lines = []
+    while line := archive.readline():
+        if line == b"\r\n":
+            return lines
+        lines.append(line.decode().removesuffix("\r\n"))
+    if lines:
+        raise ValueError("the archive ends inside a header")
+    return lines
+
+
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
+    """WARC headers, HTTP headers and payload of each record, one record in memory at a time."""
+    fields = lambda lines: dict(line.split(": ", 1) for line in lines)
+    while lines := _header_lines(archive):
+        if not lines[0].startswith("WARC/"):
+            raise ValueError(f"no WARC record where one should begin: {lines[0][:80]!r}")
+        header = fields(lines[1:])
+        length = int(header["Content-Length"])
+        block = archive.read(length)
+        if len(block) < length or archive.read(len(RECORD_END)) != RECORD_END.encode():
+            raise ValueError(f"record {header['WARC-Record-ID']} does not end where it should")
+        http, payload = block.split(b"\r\n\r\n", 1)
+        yield header, fields(http.decode().split("\r\n")[1:]), payload
 
 
 def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +111,7 @@ def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for content in frame["content"]:
             rows = []
-            for header, http, payload in parse_records(gzip.decompress(content)):
+            for header, http, payload in parse_records(gzip.open(io.BytesIO(content))):
                 full = header["WARC-Type"] == "response"
                 digest = hashlib.sha1(payload).hexdigest() if full else header["WARC-Payload-Digest"].removeprefix("sha1:")
                 size = len(payload) if full else int(http["Content-Length"])

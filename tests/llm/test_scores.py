@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 import os
 import random
 from collections import defaultdict
@@ -108,7 +109,10 @@ def test_archives_read_back_and_share_payloads(spark, tmp_path):
                  hashlib.sha1((h or "").encode()).hexdigest()) for i, _, h in rows]
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
     files = [gzip.decompress(p.read_bytes()) for p in (tmp_path / "out").glob("*.gz")]
-    assert sum(len(list(warc.parse_records(f))) for f in files) == len(rows)
+    assert sum(len(list(warc.parse_records(io.BytesIO(f)))) for f in files) == len(rows)
+    for cut in (1, 5, 700):  # deliberately damaged: an archive that was not written to its end
+        with pytest.raises(ValueError):
+            list(warc.parse_records(io.BytesIO(max(files, key=len)[:-cut])))
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
