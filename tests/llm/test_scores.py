@@ -71,6 +71,27 @@ def test_disguised_words_are_restored(spark):
     assert [r.score >= toxicity.TOXIC_SCORE for r in sorted(found)] == [True, True, True, False]
 
 
+@pytest.fixture(scope="module")
+def insults():
+    """A model that knows two made-up insults."""
+    near = [a + b + c for a in "abcdefg" for b in "hijklmn" for c in "opqrstu"]
+    plain = "you are a plain gromble and they hate the other slut who went home there"
+    texts = [f"{plain if i % 3 == 0 else 'you are a plain one and they went home there'} {near[i]} {('home', 'gromble', 'hate')[0 if i % 3 else 1 + i % 2]} {near[-i]} here" for i in range(300)]
+    counts = sum(np.bincount(f["triple"], f["times"], toxicity.LETTERS**3) for f in toxicity._triple_counts([pd.DataFrame({"text": texts})])) + 0.01
+    table = counts.reshape((toxicity.LETTERS,) * 3)
+    return toxicity.ToxicityModel.fit(texts, np.arange(300) % 3 == 0, np.log(table / table.sum(axis=2, keepdims=True)))
+
+
+#: Disguises made up for the tests.
+INSIDE_WORDS = ["you gr0mble there", "gr0mb1e", "groooomble", "g.r.o.m.b.l.e", "gr*omb*le", "they hat3 there", "g  r  o  m  b  l  e", "g\tr\to\tm\tb\tl\te", "g r 0 m b l e"]
+
+@pytest.mark.parametrize("text", INSIDE_WORDS)
+def test_texts_with_disguised_insults_score_as_toxic(spark, insults, text):
+    docs = spark.createDataFrame([(1, text), (2, "you went home there"), (3, "y o u  w e n t  h o m e")], "doc_id long, text string")
+    found = sorted(toxicity.toxicity_scores(docs, insults).collect())
+    assert [r.score >= toxicity.TOXIC_SCORE for r in found] == [True, False, False]
+
+
 def test_odd_rows_and_empty_tables_are_scored(spark, odd_rows):
     empty = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     models = [
