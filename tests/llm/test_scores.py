@@ -84,8 +84,10 @@ def insults():
 
 #: Disguises made up for the tests.
 INSIDE_WORDS = ["you gr0mble there", "gr0mb1e", "groooomble", "g.r.o.m.b.l.e", "gr*omb*le", "they hat3 there", "g  r  o  m  b  l  e", "g\tr\to\tm\tb\tl\te", "g r 0 m b l e"]
+LONG_OR_RUN_TOGETHER = ["gr" + 60 * "o" + "mble", "you are a g r o m b l e", "y o u a r e a g r o m b l e", "y o u  a r e  a  g r o m b l e", "x-" * 30 + "gr0mble"]
 
-@pytest.mark.parametrize("text", INSIDE_WORDS)
+
+@pytest.mark.parametrize("text", INSIDE_WORDS + LONG_OR_RUN_TOGETHER)
 def test_texts_with_disguised_insults_score_as_toxic(spark, insults, text):
     docs = spark.createDataFrame([(1, text), (2, "you went home there"), (3, "y o u  w e n t  h o m e")], "doc_id long, text string")
     found = sorted(toxicity.toxicity_scores(docs, insults).collect())
