@@ -11,10 +11,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from brute_force import pairs
+from pyspark.sql import functions as F
 from support import data_folder
 
 from aerostat.llm import language, quality, tokens, toxicity, warc
-from aerostat.llm.samples import with_label
+from aerostat.llm.samples import held_out, odds_shift, training_sample, with_label
 
 #: Odd texts made up for the tests.
 ODD = [None, "", " \n ", "12 %", "x" * 300_000, "a " * 100_000, "é", "漢字かな交じり文", "</s> <s>\0", "\r\n▁a  ▁"]
@@ -94,6 +95,15 @@ def test_texts_with_disguised_insults_score_as_toxic(spark, insults, text):
     assert [r.score >= toxicity.TOXIC_SCORE for r in found] == [True, False, False]
 
 
+def test_a_rare_label_is_learned_from_a_large_table(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "concat('text ', id) text", "if(id % 2000 = 7, 'rare', 'common') lang")
+    sample = training_sample(docs, "lang", 3, 1, rows=100)
+    counts = sample["lang"].value_counts()
+    assert counts["rare"] == docs.where(~held_out(F.col("doc_id"), 3, 1) & (F.col("lang") == "rare")).count() > 0
+    assert 50 < counts["common"] < 150
+    assert np.isclose(odds_shift(sample, "lang"), np.log(counts["common"] / sample["of_label"].max()))
+
+
 def test_odd_rows_and_empty_tables_are_scored(spark, odd_rows):
     empty = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     models = [
