@@ -9,7 +9,7 @@ that it has not seen turns scores into probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostat.llm.samples import held_out, training_sample, with_label
+from aerostat.llm.samples import held_out, odds_shift, training_sample, with_label
 from aerostat.llm.words import WordHasher, Words, batches, mix, sum_by_text
 
 FOLDS, FOLD = 4, 2
@@ -51,16 +51,31 @@ def index_vectors() -> np.ndarray:
     return vectors
 
 
-def word_vectors(samples: list[Words]) -> np.ndarray:
-    """For each bucket the normalised sum of the index vectors of its neighbours in the same text."""
-    index, sums = index_vectors(), np.zeros((BUCKETS, DIMENSIONS))
-    for words in samples:
-        own, text = _buckets(words), words.text_of_word()
-        left = np.flatnonzero(text[1:] == text[:-1])
-        for a, b in ((own[left], own[left + 1]), (own[left + 1], own[left])):
-            for k in range(DIMENSIONS):
-                sums[:, k] += np.bincount(a, index[b, k], BUCKETS)
-    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+def _neighbour_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    index, hashers = index_vectors(), _hashers()
+    places = np.argsort(-np.abs(index), axis=1, kind="stable")[:, :NONZERO]
+    signs = np.take_along_axis(index, places, axis=1)
+    sums = np.zeros((len(hashers), BUCKETS * DIMENSIONS))
+    for frame in frames:
+        for _, texts in batches(list(frame["text"])):
+            for hasher, total in zip(hashers, sums, strict=True):
+                words = hasher(texts)
+                own, text = _buckets(words), words.text_of_word()
+                left = np.flatnonzero(text[1:] == text[:-1])
+                for a, b in ((own[left], own[left + 1]), (own[left + 1], own[left])):
+                    for k in range(NONZERO):
+                        total += np.bincount(a * DIMENSIONS + places[b, k], signs[b, k], len(total))
+    cells = np.flatnonzero(sums)
+    yield pd.DataFrame({"cell": cells, "total": sums.ravel()[cells].astype(np.int64)})
+
+
+def word_vectors(docs: DataFrame) -> list[np.ndarray]:
+    """For words and for shapes, each bucket's normalised sum of the index vectors of its neighbours in all texts."""
+    parts = docs.selectExpr("cast(text as string) text").mapInPandas(_neighbour_sums, "cell int, total long")
+    rows = parts.groupBy("cell").agg(F.sum("total").alias("total")).toPandas()  # at most two tables of buckets by dimensions
+    sums = np.zeros(2 * BUCKETS * DIMENSIONS)
+    sums[rows["cell"].to_numpy(dtype=np.int64)] = rows["total"].to_numpy(dtype=np.float64)
+    return [(s / np.maximum(np.linalg.norm(s, axis=1, keepdims=True), 1e-9)).astype(np.float32) for s in sums.reshape(2, BUCKETS, DIMENSIONS)]
 
 
 def _means(words: Words, table: np.ndarray) -> np.ndarray:
@@ -82,12 +97,11 @@ class QualityModel:
     temperature: float
 
     @classmethod
-    def fit(cls, texts: list[str], good: np.ndarray) -> QualityModel:
-        hashed = [[hasher(encoded) for _, encoded in batches(texts)] for hasher in _hashers()]
-        vectors = [word_vectors(words) for words in hashed]
+    def fit(cls, texts: list[str], good: np.ndarray, vectors: Sequence[np.ndarray] = (), shift: float = 0.0) -> QualityModel:
+        """Train the network on texts as means of the given word vectors; ``shift`` is added to the log odds."""
         if not len(texts):
             return cls([np.zeros((BUCKETS, HIDDEN), np.float32)] * 2, np.zeros(HIDDEN), np.zeros(HIDDEN), 0.0, 1.0)
-        pooled = np.concatenate([np.concatenate([_means(w, v) for w in words]) for words, v in zip(hashed, vectors, strict=True)], axis=1)
+        pooled = np.concatenate([np.concatenate([_means(hasher(few), v) for _, few in batches(texts)]) for hasher, v in zip(_hashers(), vectors, strict=True)], axis=1)
         centre, scale = pooled.mean(axis=0), pooled.std(axis=0) + 1e-3
         inputs, seen = (pooled - centre) / scale, np.arange(len(texts)) % 5 > 0
         first, bias, output, output_bias = _train(inputs[seen], good[seen].astype(float)) if seen.any() else _train(inputs, good.astype(float))
@@ -97,7 +111,7 @@ class QualityModel:
         temperature = min(np.geomspace(0.25, 16, 40), key=loss)
         scaled = first / scale[:, None]
         tables = [(v @ scaled[i * DIMENSIONS : (i + 1) * DIMENSIONS]).astype(np.float32) for i, v in enumerate(vectors)]
-        return cls(tables, bias - centre @ scaled, output, float(output_bias), float(temperature))
+        return cls(tables, bias - centre @ scaled, output, float(output_bias + shift * temperature), float(temperature))
 
     def scores(self, texts: list[bytes], hashers: list[WordHasher]) -> np.ndarray:
         hidden = self.bias + sum(_means(hasher(texts), table) for hasher, table in zip(hashers, self.tables, strict=True))
@@ -138,9 +152,9 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """A quality score for all documents, learned from a bounded sample outside the held-out quarter."""
+    """A quality score for all documents: word vectors from all texts, the network from a bounded sample outside the held-out quarter."""
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     sample = training_sample(with_label(docs, labels, "quality"), "quality", FOLDS, FOLD)
-    model = QualityModel.fit(list(sample["text"]), sample["quality"].to_numpy(dtype=bool))
+    model = QualityModel.fit(list(sample["text"]), sample["quality"].to_numpy(dtype=bool), word_vectors(docs), odds_shift(sample, "quality"))
     return quality_scores(docs, model).select(
         "doc_id", held_out(F.col("doc_id"), FOLDS, FOLD).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))

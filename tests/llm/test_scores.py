@@ -16,6 +16,7 @@ from support import data_folder
 
 from aerostat.llm import language, quality, tokens, toxicity, warc
 from aerostat.llm.samples import held_out, odds_shift, training_sample, with_label
+from aerostat.llm.words import WordHasher
 
 #: Odd texts made up for the tests.
 ODD = [None, "", " \n ", "12 %", "x" * 300_000, "a " * 100_000, "é", "漢字かな交じり文", "</s> <s>\0", "\r\n▁a  ▁"]
@@ -104,6 +105,15 @@ def test_a_rare_label_is_learned_from_a_large_table(spark):
     assert np.isclose(odds_shift(sample, "lang"), np.log(counts["common"] / sample["of_label"].max()))
 
 
+def test_word_vectors_know_the_neighbours_in_every_text(spark):
+    docs = spark.createDataFrame([("one two",), ("two three",), (None,)], "text string").repartition(3)
+    index, found = quality.index_vectors(), quality.word_vectors(docs)[0]
+    one, two, three = (quality._buckets(WordHasher()([word]))[0] for word in (b"one", b"two", b"three"))
+    for word, expected in ((one, index[two]), (two, index[one] + index[three]), (three, index[two])):
+        assert np.allclose(found[word], expected / np.linalg.norm(expected))
+    assert np.count_nonzero(found.any(axis=1)) == 3
+
+
 def test_odd_rows_and_empty_tables_are_scored(spark, odd_rows):
     empty = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     models = [
