@@ -9,13 +9,19 @@ the text is encoded as a whole.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+import re
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +29,16 @@ from aerostat.llm.words import BLOCK_BYTES, batches, mix
 
 VOCABULARY = "word_bpe_49k.json"
 WINDOW_BYTES = 16  # that the rolling hash looks back on
-MEAN_CHUNK_BYTES = 512  # a power of two
-MAX_CACHED_CHARACTERS = 16_000_000
+MEAN_CHUNK_BYTES = 1024  # a power of two
+MAX_CACHED_CHARACTERS, MAX_CACHED_WORDS = 16_000_000, 400_000
+WORDS_AT_ONCE = 2000
+
+Encoded = tuple[bytes, str]  # ids and the text decoded from them
+Join = tuple[str, str, str]
+NOTHING = b"", ""
+
+WORD = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]+)*")  # with the spaces before it; a space after other white space parts no words
+UNUSUAL = re.compile("[^\0-\u058f]|[\x1c-\x1fΣ]")  # where libraries may differ about letters, white space or lower case
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _FACTOR = 0x9E3779B97F4A7C15
@@ -63,7 +77,7 @@ def _break_before(text: str, end: int) -> int:
     return at
 
 
-def parts(text: bytes) -> tuple[list[str], list[tuple[str, str, str]]]:
+def parts(text: bytes) -> tuple[list[str], list[Join]]:
     """The inner words of the chunks, and the joins around them, one more than those.
 
     A join is the last whole word before it, the text between, and the first whole word after it.
@@ -82,8 +96,18 @@ def parts(text: bytes) -> tuple[list[str], list[tuple[str, str, str]]]:
     return inner, [*joins, (before, "".join(held), "")]
 
 
+def _runs(vocabulary: dict) -> regex.Pattern | None:
+    """The runs of like characters that a vocabulary encodes one by one, if it lowers them and drops all between."""
+    match vocabulary:
+        case {"normalizer": {"normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}, "pre_tokenizer": {"pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}}:
+            return regex.compile(pattern)
+    return None
+
+
 class ChunkEncoder:
-    """Ids and decoded texts of whole texts; what was encoded once is remembered."""
+    """Ids, as the bytes of 32-bit numbers, and decoded texts of whole texts; what was encoded once is remembered."""
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
@@ -93,48 +117,85 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.between = " " if self.tokenizer.decoder is None else ""  # what stands between tokens when decoded
-        self.known: dict[str, tuple[list[int], str]] = {"": ([], "")}
-        self.characters = 0
-
-    def _learn(self, texts: set[str]) -> None:
-        new = [text for text in texts if text not in self.known]
-        ids = [found.ids for found in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        self.known.update(zip(new, zip(ids, self.tokenizer.decode_batch(ids, skip_special_tokens=False), strict=True), strict=True))
-        self.characters += sum(map(len, new))
-
-    def __call__(self, texts: list[bytes]) -> Iterator[tuple[list[int], str]]:
-        if self.characters > MAX_CACHED_CHARACTERS:
-            self.known, self.characters = {"": ([], "")}, 0
+        self.runs = _runs(json.loads(vocabulary))
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[str, Encoded] = {}
+        self.chunks: dict[str, Encoded] = {}
+        self.joins: dict[Join, Encoded | None] = {}
+
+    def __call__(self, texts: list[bytes]) -> Iterator[Encoded]:
+        if sum(map(len, self.chunks)) > MAX_CACHED_CHARACTERS:
+            self.chunks, self.joins = {}, {}
+        if len(self.words) > MAX_CACHED_WORDS:
+            self.words = {}
         cut = [parts(text) for text in texts]
-        joins = {join for _, of_text in cut for join in of_text}
-        self._learn({piece for inner, _ in cut for piece in inner} | {piece for a, b, c in joins for piece in (a, b, c, a + b + c)})
+        self._learn_chunks({piece for inner, _ in cut for piece in inner}.difference(self.chunks))
+        self._learn_joins({join for _, around in cut for join in around}.difference(self.joins))
         for text, (inner, around) in zip(texts, cut, strict=True):
-            if all(map(self._agrees, around, ["", *inner], [*inner, ""])):
-                yield self._joined(inner, around)
+            joins = list(map(self.joins.__getitem__, around))
+            if None in joins:
+                ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+                yield _bytes(ids), self.tokenizer.decode(ids, skip_special_tokens=False)
             else:
-                whole = text.decode()
-                self._learn({whole})
-                yield self.known[whole]
-
-    def _agrees(self, join: tuple[str, str, str], left: str, right: str) -> bool:
-        """Whether a join has the tokens of the words at its ends, as the chunks beside it have."""
-        before, between, after = (self.known[piece][0] for piece in join)
-        left_ids, right_ids = self.known[left][0], self.known[right][0]
-        return (self.known["".join(join)][0] == before + between + after
-                and left_ids[len(left_ids) - len(before) :] == before and right_ids[: len(after)] == after)
-
-    def _joined(self, inner: list[str], around: list[tuple[str, str, str]]) -> tuple[list[int], str]:
-        pieces = [self.known[piece] for piece in chain(*zip((between for _, between, _ in around), [*inner, ""], strict=True))]
-        return list(chain.from_iterable(ids for ids, _ in pieces)), self.between.join(decoded for ids, decoded in pieces if ids)
+                yield self._together(chain(*zip(joins, [*map(self.chunks.__getitem__, inner), NOTHING], strict=True)))
+
+    def _together(self, pieces: Iterable[Encoded]) -> Encoded:
+        ids, decoded = zip(*pieces, strict=True) if (pieces := list(pieces)) else ((), ())
+        return b"".join(ids), self.between.join(filter(None, decoded))
+
+    def _learn_chunks(self, new: set[str]) -> None:
+        """Encode the inner words of new chunks, each distinct word once."""
+        words = {piece: self._words(piece) for piece in new}
+        self._learn_words(list(set(chain.from_iterable(words.values())).difference(self.words)))
+        self.chunks.update((piece, self._together(map(self.words.__getitem__, own))) for piece, own in words.items())
+
+    def _words(self, text: str) -> list[str]:
+        """What may be encoded one by one: in most texts the vocabulary's own runs, in others what stands between spaces."""
+        if self.runs and not UNUSUAL.search(text) and is_normalized("NFC", text) and not any(map(text.__contains__, self.special)):
+            return self.runs.findall(text.lower())
+        return WORD.findall(text)
+
+    def _learn_words(self, new: list[str]) -> None:
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            words = new[first : first + WORDS_AT_ONCE]
+            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words) + 1)).tolist()
+            ids = found.ids
+            self._remember(self.words, words, [ids[a:b] for a, b in pairwise(ends)])
+
+    def _learn_joins(self, new: set[Join]) -> None:
+        """Encode the text around new joins; none is kept whose outer words have other tokens than in their chunks."""
+        joins = list(new)
+        self._learn_words(list({word for before, _, after in joins for word in (before, after)}.difference(self.words)))
+        between: dict[Join, list[int]] = {}
+        for join, found in zip(joins, self.tokenizer.encode_batch(["".join(join) for join in joins], add_special_tokens=False), strict=True):
+            ids, (before, _), (after, _) = _bytes(found.ids), self.words[join[0]], self.words[join[2]]
+            if len(ids) >= len(before) + len(after) and ids.startswith(before) and ids.endswith(after):
+                between[join] = found.ids[len(before) // 4 : (len(ids) - len(after)) // 4]
+        self.joins.update(dict.fromkeys(joins))
+        self._remember(self.joins, list(between), list(between.values()))
+
+    def _remember(self, known: dict, keys: list, ids: list[list[int]]) -> None:
+        known.update(zip(keys, zip(map(_bytes, ids), self.tokenizer.decode_batch(ids, skip_special_tokens=False), strict=True), strict=True))
+
+
+def _bytes(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> ChunkEncoder:
+    """The encoder that a Python worker keeps from one task to the next."""
+    return ChunkEncoder(vocabulary)
 
 
 def _encode(frames: Iterator[pd.DataFrame], vocabulary: str) -> Iterator[pd.DataFrame]:
-    encoder = ChunkEncoder(vocabulary)
+    encoder = _encoder(vocabulary)
     for frame in frames:
         for first, texts in batches(list(frame["text"])):
             ids, decoded = zip(*encoder(texts), strict=True)
             yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy()[first : first + len(texts)],
-                                "ids": [np.array(own, dtype=np.int32) for own in ids], "decoded": decoded})
+                                "ids": [np.frombuffer(own, dtype=np.int32) for own in ids], "decoded": decoded})
 
 
 def encoded_texts(docs: DataFrame, path: str) -> DataFrame:

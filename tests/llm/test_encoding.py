@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from support import data_folder
 from tokenizers import Tokenizer
@@ -18,6 +19,15 @@ def vocabulary(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def new_encoder(name):
+    with open(vocabulary(name), encoding="utf-8") as file:
+        return ChunkEncoder(file.read())
+
+
+def encoded(encoder, texts):
+    return [(np.frombuffer(ids, dtype=np.int32).tolist(), decoded) for ids, decoded in encoder([text.encode() for text in texts])]
+
+
 def library(texts, name):
     tokenizer = Tokenizer.from_file(vocabulary(name))
     tokenizer.no_truncation()
@@ -38,15 +48,14 @@ def made_up():
 @pytest.mark.parametrize("name", [encoding.VOCABULARY, BYTE_VOCABULARY])
 def test_ids_and_decoded_texts_are_those_of_the_library(name):
     texts = made_up()
-    encoder = ChunkEncoder(open(vocabulary(name), encoding="utf-8").read())
-    assert list(encoder([text.encode() for text in texts])) == library(texts, name)
+    assert encoded(new_encoder(name), texts) == library(texts, name)
 
 
 def test_text_is_encoded_whole_where_joins_disagree(monkeypatch):
     texts = made_up()[:20]
-    encoder = ChunkEncoder(open(vocabulary(encoding.VOCABULARY), encoding="utf-8").read())
-    monkeypatch.setattr(encoder, "_agrees", lambda *join: False)
-    assert list(encoder([text.encode() for text in texts])) == library(texts, encoding.VOCABULARY)
+    encoder = new_encoder(encoding.VOCABULARY)
+    monkeypatch.setattr(encoder, "_learn_joins", lambda joins: encoder.joins.update(dict.fromkeys(joins)))
+    assert encoded(encoder, texts) == library(texts, encoding.VOCABULARY)
 
 
 def test_shared_passages_fall_into_the_same_chunks():
