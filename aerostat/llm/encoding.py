@@ -15,20 +15,19 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
-from unicodedata import is_normalized
+from unicodedata import category, is_normalized
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.llm.words import BLOCK_BYTES, batches, mix
 
 VOCABULARY = "word_bpe_49k.json"
-WINDOW_BYTES = 16  # that the rolling hash looks back on
+WINDOW_BYTES = 16  # that the rolling hash looks back on, a power of two
 MEAN_CHUNK_BYTES = 1024  # a power of two
 MAX_CACHED_CHARACTERS, MAX_CACHED_WORDS = 16_000_000, 400_000
 WORDS_AT_ONCE = 2000
@@ -48,10 +47,11 @@ def chunk_starts(text: bytes) -> np.ndarray:
     """Where the chunks of a text begin: behind bytes with a certain hash, between characters."""
     data, found = np.frombuffer(text, dtype=np.uint8), [np.zeros(1, dtype=np.int64)]
     for begin in range(0, len(data) - WINDOW_BYTES, BLOCK_BYTES):
-        codes = _CODES[data[begin : begin + BLOCK_BYTES + WINDOW_BYTES - 1]]
-        rolling = np.zeros(min(BLOCK_BYTES, len(data) - WINDOW_BYTES - begin), dtype=np.uint64)
-        for back in range(WINDOW_BYTES):
-            rolling = rolling * np.uint64(_FACTOR) + codes[back : back + len(rolling)]
+        end = min(begin + BLOCK_BYTES, len(data) - WINDOW_BYTES)
+        rolling, span, factor = _CODES[data[begin : end + WINDOW_BYTES - 1]], 1, _FACTOR
+        while span < WINDOW_BYTES:  # the hash of twice as many bytes from those of its halves
+            rolling = rolling[:-span] * np.uint64(factor) + rolling[span:]
+            span, factor = 2 * span, factor * factor % (1 << 64)
         cuts = np.flatnonzero(rolling >> np.uint64(65 - MEAN_CHUNK_BYTES.bit_length()) == 0) + begin + WINDOW_BYTES
         found.append(cuts[data[cuts] & 0xC0 != 0x80])
     return np.concatenate(found)
@@ -96,13 +96,27 @@ def parts(text: bytes) -> tuple[list[str], list[Join]]:
     return inner, [*joins, (before, "".join(held), "")]
 
 
-def _runs(vocabulary: dict) -> regex.Pattern | None:
+def _old_characters(kind: str) -> str:
+    """Those of a Unicode category below the limit of ``UNUSUAL``, for a character class."""
+    return re.escape("".join(c for c in map(chr, range(0x590)) if category(c)[0] == kind))
+
+
+def _byte_signs() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte that has none."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in shown)}
+
+
+BYTE_SIGNS = _byte_signs()
+
+
+def _runs(vocabulary: dict) -> re.Pattern | None:
     """The runs of like characters that a vocabulary encodes one by one, if it lowers them and drops all between."""
     match vocabulary:
-        case {"normalizer": {"normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}, "pre_tokenizer": {"pretokenizers": [
+        case {"decoder": None, "normalizer": {"normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}, "pre_tokenizer": {"pretokenizers": [
                 {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}}:
-            return regex.compile(pattern)
+            return re.compile(pattern.replace(r"\p{L}", _old_characters("L")).replace(r"\p{N}", _old_characters("N")))
     return None
 
 
@@ -144,21 +158,25 @@ class ChunkEncoder:
         return b"".join(ids), self.between.join(filter(None, decoded))
 
     def _learn_chunks(self, new: set[str]) -> None:
-        """Encode the inner words of new chunks, each distinct word once."""
-        words = {piece: self._words(piece) for piece in new}
-        self._learn_words(list(set(chain.from_iterable(words.values())).difference(self.words)))
-        self.chunks.update((piece, self._together(map(self.words.__getitem__, own))) for piece, own in words.items())
-
-    def _words(self, text: str) -> list[str]:
-        """What may be encoded one by one: in most texts the vocabulary's own runs, in others what stands between spaces."""
-        if self.runs and not UNUSUAL.search(text) and is_normalized("NFC", text) and not any(map(text.__contains__, self.special)):
-            return self.runs.findall(text.lower())
-        return WORD.findall(text)
-
-    def _learn_words(self, new: list[str]) -> None:
-        for first in range(0, len(new), WORDS_AT_ONCE):
-            words = new[first : first + WORDS_AT_ONCE]
-            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        """Encode the inner words of new chunks, each distinct run or word once."""
+        runs = {piece: self.runs.findall(piece.lower()) for piece in new if self._is_usual(piece)} if self.runs else {}
+        self._learn_runs(set(chain.from_iterable(runs.values())).difference(self.words))
+        words = {piece: WORD.findall(piece) for piece in new.difference(runs)}
+        self._learn_words(set(chain.from_iterable(words.values())).difference(self.words))
+        self.chunks.update((piece, self._together(map(self.words.__getitem__, own))) for piece, own in (runs | words).items())
+
+    def _is_usual(self, text: str) -> bool:
+        """Whether lower case and the vocabulary's own runs are all that its library makes of a text."""
+        return not UNUSUAL.search(text) and is_normalized("NFC", text) and not any(map(text.__contains__, self.special))
+
+    def _learn_runs(self, new: set[str]) -> None:
+        for run in new:
+            tokens = self.tokenizer.model.tokenize(run.encode().decode("latin-1").translate(BYTE_SIGNS))
+            self.words[run] = _bytes([token.id for token in tokens]), self.between.join([token.value for token in tokens])
+
+    def _learn_words(self, new: set[str]) -> None:
+        for words in batched(new, WORDS_AT_ONCE):
+            found = self.tokenizer.encode(list(words), is_pretokenized=True, add_special_tokens=False)
             ends = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words) + 1)).tolist()
             ids = found.ids
             self._remember(self.words, words, [ids[a:b] for a, b in pairwise(ends)])
@@ -166,7 +184,7 @@ class ChunkEncoder:
     def _learn_joins(self, new: set[Join]) -> None:
         """Encode the text around new joins; none is kept whose outer words have other tokens than in their chunks."""
         joins = list(new)
-        self._learn_words(list({word for before, _, after in joins for word in (before, after)}.difference(self.words)))
+        self._learn_words({word for before, _, after in joins for word in (before, after)}.difference(self.words))
         between: dict[Join, list[int]] = {}
         for join, found in zip(joins, self.tokenizer.encode_batch(["".join(join) for join in joins], add_special_tokens=False), strict=True):
             ids, (before, _), (after, _) = _bytes(found.ids), self.words[join[0]], self.words[join[2]]
