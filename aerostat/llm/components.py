@@ -1,8 +1,8 @@
-"""Connected components of links between documents, by repeated joins and minima."""
+"""What the operators share: saved steps, removing rows, and connected components by repeated joins and minima."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostat.session import checkpoint_dir
@@ -14,6 +14,26 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, behind as many underscores as it takes for no column of ``df`` to have it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose ``doc_id`` and ``text_key`` (a hash of the text) aren't in ``dropped``."""
+    id_name, key_name = free_name(docs, "dropped_id"), free_name(docs, "dropped_key")
+    dropped = dropped.select(F.col("doc_id").alias(id_name), F.col("text_key").alias(key_name)).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col(id_name)) & text_key(docs["text"]).eqNullSafe(F.col(key_name))
+    return docs.join(dropped, same, "left_anti")
+
+
+def text_key(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
+
+
 def component_roots(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every linked node.
 

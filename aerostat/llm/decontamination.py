@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostat.llm.components import saved
+from aerostat.llm.components import saved, text_key, without_rows
 
 WINDOW_WORDS = 10
-MAX_BROADCAST_WINDOWS = 500_000  # about 100 bytes each; a larger set is joined by a shuffle
+MAX_BROADCAST_WINDOWS = 500_000  # about 100 bytes each; a larger set is joined by a shuffle of hashes
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -57,7 +57,24 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, step, lambda seen: seen.covered)
 
 
-def benchmark_overlap(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def _found_in_words(places: DataFrame, windows: DataFrame) -> DataFrame:
+    """Windows found at the given places, whose rows hold the words that must agree."""
+    found = places.join(F.broadcast(windows), ["key", "length"])
+    return found.where(_passage(F.col("words"), F.col("position"), F.col("length")) == F.col("passage"))
+
+
+def _found_by_shuffle(keyed: DataFrame, places: DataFrame, windows: DataFrame) -> DataFrame:
+    """The same for any number of windows: only hashes are shuffled, and texts with hits read again for their words."""
+    hits = places.select("doc_id", "text_key", "position", "length", "key").join(windows.select("key", "length"), ["key", "length"], "left_semi")
+    hits = hits.groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).agg(
+        F.collect_set(F.struct("position", "length", "key")).alias("hits"))
+    same = (F.col("text_key") == F.col("hit_key")) & F.col("doc_id").eqNullSafe(F.col("hit_id"))
+    with_words = lambda hit: F.struct("doc_id", "text_key", hit.position.alias("position"), hit.length.alias("length"), hit.key.alias("key"),
+                                      _passage(F.col("words"), hit.position, hit.length).alias("passage"))
+    return keyed.join(hits, same).select(F.inline(F.transform("hits", with_words))).join(windows, ["key", "length", "passage"])
+
+
+def benchmark_overlap(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, broadcast_windows: int = MAX_BROADCAST_WINDOWS) -> DataFrame:
     """Words of each document that lie in a run of ``size`` words of a benchmark item.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``items``.
@@ -70,20 +87,20 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORD
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     windows = saved(_windows(items, size))
     lengths = sorted(row["length"] for row in windows.select("length").distinct().collect())  # at most ``size`` of them
-    if windows.limit(MAX_BROADCAST_WINDOWS + 1).count() <= MAX_BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words(F.col("text")).alias("words"))
+    keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), _words(F.col("text")).alias("words"))
     position, length = F.col("position"), F.col("length")
     places = (
         keyed.where(F.size("words") > 0).withColumn("hashes", _hashes(F.col("words")))
         .select("*", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("position"))
     )
     if len(lengths) == 1:
-        places = places.select("*", _key(position, lengths[0]).alias("key"))
+        places = places.select("*", F.lit(lengths[0]).alias("length"), _key(position, lengths[0]).alias("key"))
     else:
-        places = places.select("*", F.explode(F.array(*(_key(position, n) for n in lengths)).cast("array<bigint>")).alias("key"))
-    found = places.join(windows, "key").where(position + length <= F.size("words") + 1)
-    found = found.where(_passage(F.col("words"), position, length) == F.col("passage"))
+        key_of = (F.struct(F.lit(n).alias("length"), _key(position, n).alias("key")) for n in lengths)
+        places = places.select("*", F.inline(F.array(*key_of).cast("array<struct<length:int,key:bigint>>")))
+    places = places.where(position + length <= F.size("words") + 1)
+    few = windows.limit(broadcast_windows + 1).count() <= broadcast_windows
+    found = _found_in_words(places, windows) if few else _found_by_shuffle(keyed, places, windows)
     hits = found.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("position", "length")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
@@ -98,10 +115,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORD
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs``, all columns as they are, that share no window with an item."""
-    hits = benchmark_overlap(docs, items, size).where("n_hit > 0").select(
-        F.col("doc_id").alias("_hit_id"), F.col("text_key").alias("_hit_key")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_hit_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_hit_key"))
-    return docs.join(hits, same, "left_anti")
+    return without_rows(docs, benchmark_overlap(docs, items, size).where("n_hit > 0"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

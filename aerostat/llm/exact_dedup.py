@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostat.llm.components import saved
+from aerostat.llm.components import free_name, saved
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SLOTS = 4  # fingerprints in a bucket
@@ -174,12 +174,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of ``docs``, all columns as they are; a repeated row stays once."""
     found = saved(exact_duplicates(docs))
-    copies = found.where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")).distinct()
+    id_name, digest_name = free_name(docs, "copy_id"), free_name(docs, "copy_digest")
+    copies = found.where("not kept").select(F.col("doc_id").alias(id_name), F.col("text_sha256").alias(digest_name)).distinct()
     digest = F.sha2(bare_text(docs["text"]), 256)
-    rest = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")
+    rest = docs.join(copies, docs["doc_id"].eqNullSafe(F.col(id_name)) & (digest == F.col(digest_name)), "left_anti")
     if found.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
         return rest
-    return rest.withColumn("_digest", F.sha2(bare_text(F.col("text")), 256)).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    return rest.withColumn(digest_name, F.sha2(bare_text(F.col("text")), 256)).dropDuplicates(["doc_id", digest_name]).drop(digest_name)
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerostat.llm.components import saved
+from aerostat.llm.components import free_name, saved
 
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in order of their names, repeating
 MAX_REPEATS = 3
@@ -71,14 +71,17 @@ def sized(docs: DataFrame) -> DataFrame:
 def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, with its ``copy`` number from 1.
 
-    Reads ``doc_id``, ``text`` and ``source``; other columns pass through.  Rows without
-    a source form a source of their own, in the last place.  Sources without words give nothing.
+    Reads ``doc_id``, ``text`` and ``source``; other columns pass through, and if ``copy`` is one of them
+    the number's name begins with an underscore.  Rows without a source form a source of their own, in the
+    last place.  Sources without words give nothing.
     """
-    rates = source_rates(saved(sized(docs)), weights, max_repeats).select(
-        F.col("source").alias("_source"), F.col("rate").alias("_rate"), F.col("seed").alias("_seed"))
-    copies = _copies(F.col("_rate"), docs["doc_id"], F.col("_seed"))
-    joined = docs.join(rates, docs["source"].cast("string").eqNullSafe(F.col("_source"))).withColumn("_copies", copies).where("_copies > 0")
-    return joined.select(*(docs[name] for name in docs.columns), F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
+    rates = source_rates(saved(sized(docs)), weights, max_repeats)
+    source, rate, seed = (free_name(docs, f"mix_{name}") for name in ("source", "rate", "seed"))
+    rates = rates.select(F.col("source").alias(source), F.col("rate").alias(rate), F.col("seed").alias(seed))
+    joined = docs.join(rates, docs["source"].cast("string").eqNullSafe(F.col(source)))
+    copies = F.sequence(F.lit(1), _copies(F.col(rate), docs["doc_id"], F.col(seed)).cast("int"), F.lit(1))
+    taken = joined.where(_copies(F.col(rate), docs["doc_id"], F.col(seed)) > 0)
+    return taken.select(*(docs[name] for name in docs.columns), F.explode(copies).alias(free_name(docs, "copy")))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

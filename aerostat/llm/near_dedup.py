@@ -1,9 +1,9 @@
 """Near-duplicate documents by word shingles, MinHash and tensored banding.
 
-Two small collections of MinHash pairs are drawn per document, and every pair of
-one from each collection forms the key of a hash table: 32 minimum hashes serve 64
-tables of four hashes each.  Texts with a similarity of 0.8 share a table with
-probability 0.9994.  Documents that share a table form families; within a family
+Two small collections of MinHash triples are drawn per document, and every pair of
+one from each collection forms the key of a hash table: 72 minimum hashes serve 144
+tables of six hashes each.  Texts with a similarity of 0.8 share a table with
+probability 0.9996, and unrelated ones hardly ever.  Documents that share a table form families; within a family
 the full shingle sets decide which documents are linked.
 """
 
@@ -16,16 +16,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostat.llm.components import component_roots, saved
+from aerostat.llm.components import component_roots, saved, text_key, without_rows
 from aerostat.llm.words import WordHasher, batches, mix
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-HALF_KEYS = 8  # in each of the two collections; tables are their pairs
-HASHES_PER_HALF = 2
+HALF_KEYS = 12  # in each of the two collections; tables are their pairs
+HASHES_PER_HALF = 3
 BLOCK_SHINGLES = 1_000_000  # of a family compared in one task, against as many others
 
-_ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+_ODD = mix(np.arange(1, 129, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: list[bytes], hasher: WordHasher, words: int) -> list[np.ndarray]:
@@ -47,7 +47,6 @@ def _signatures(frames: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataF
     hasher = WordHasher()
     count = 2 * HALF_KEYS * HASHES_PER_HALF
     for frame in frames:
-        ids = frame["doc_id"].to_numpy()
         for first, texts in batches(list(frame["text"])):
             sets = shingle_sets(texts, hasher, words)
             sizes = np.array([len(s) for s in sets])
@@ -58,12 +57,13 @@ def _signatures(frames: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataF
                 flat, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
                 lowest = [np.minimum.reduceat(flat * _ODD[-1 - i] ^ _ODD[i], starts) for i in range(count)]
                 for k in range(2 * HALF_KEYS):
-                    halves[full, k] = mix(lowest[2 * k] * _ODD[k] + mix(lowest[2 * k + 1] + np.uint64(k)))
+                    for own in lowest[k::2 * HALF_KEYS]:
+                        halves[full, k] = mix(halves[full, k] * _ODD[k] + own)
                 digests[full, 0] = np.add.reduceat(mix(flat), starts)
                 digests[full, 1] = np.add.reduceat(mix(flat ^ _ODD[0]), starts)
             halves, digests = halves.view(np.int64), digests.view(np.int64)
             yield pd.DataFrame({
-                "doc_id": ids[first : first + len(sets)], "n_shingles": sizes, "digest_a": digests[:, 0],
+                **{name: frame[name].to_numpy()[first : first + len(sets)] for name in ("doc_id", "text_key")}, "n_shingles": sizes, "digest_a": digests[:, 0],
                 "digest_b": digests[:, 1], "left": list(halves[:, :HALF_KEYS]), "right": list(halves[:, HALF_KEYS:]),
             })
 
@@ -104,57 +104,62 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _links(family: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
     hasher = WordHasher()
     sets = [s for _, texts in batches(list(family["text"])) for s in shingle_sets(texts, hasher, words)]
-    ids = family["doc_id"].to_numpy()
-    return pd.DataFrame({"a": ids, "b": ids[linked_sets(sets, percent)]})
+    nodes = family["node"].to_numpy()
+    return pd.DataFrame({"a": nodes, "b": nodes[linked_sets(sets, percent)]})
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are at least ``percent`` % alike.
 
-    Reads ``doc_id`` and ``text``; returns one row per input row with ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest doc_id reachable over links) and
-    ``kept`` (true for that document).  Texts without words, null ones included, have
-    no shingles and stand alone.  Repeated rows are copies of each other.  A row
-    without doc_id is kept unless its set equals that of a row with one.
+    Reads ``doc_id`` and ``text``; returns one row per input row with ``doc_id``, ``text_key``
+    (a hash of the text), ``n_shingles``, ``component_id`` (the smallest doc_id reachable over
+    links, null if none has an id) and ``kept``.  Of each group the text with that id is kept; of
+    several such texts that with the smallest key.  Texts without words, null ones included, have
+    no shingles and stand alone.  Rows that repeat id and text are kept or not together.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), text_key(F.col("text")).alias("text_key"))
     signed = saved(docs.mapInPandas(
         lambda frames: _signatures(frames, words),
-        "doc_id long, n_shingles long, digest_a long, digest_b long, left array<long>, right array<long>",
+        "doc_id long, text_key long, n_shingles long, digest_a long, digest_b long, left array<long>, right array<long>",
     ))
     digest = ["digest_a", "digest_b"]
-    copies = signed.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
-    firsts = signed.join(copies.where("first_id is not null"), digest).where("doc_id = first_id")
-    keys = firsts.select("doc_id", "right", F.explode("left").alias("l")).select("doc_id", "l", F.explode("right").alias("r"))
-    keys = keys.select("doc_id", F.xxhash64("l", "r").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    families = component_roots(keys.join(shared, "key").select("a", F.col("doc_id").alias("b")))
-
-    members = firsts.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]).join(
-        families.select(F.col("node").alias("doc_id"), F.col("root").alias("family")), "doc_id")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    # Every distinct set is a node, whether its rows have ids or not, and its first row stands for it.
+    copies = signed.where("n_shingles > 0").groupBy(*digest).agg(F.min(row).alias("first"))
+    copies = saved(copies.withColumn("node", F.monotonically_increasing_id()))
+    firsts = signed.join(copies, digest).where(row.eqNullSafe(F.col("first")))
+    keys = firsts.select("node", "right", F.explode("left").alias("l")).select("node", "l", F.explode("right").alias("r"))
+    keys = keys.select("node", F.xxhash64("l", "r").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
+    families = component_roots(keys.join(shared, "key").select("a", F.col("node").alias("b")))
+
+    members = firsts.select("node", "n_shingles", *(F.col(f"first.{name}").alias(f"first_{name}") for name in ("doc_id", "text_key"))).dropDuplicates(["node"]).join(
+        families.select("node", F.col("root").alias("family")), "node")
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.col("other")
+    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
     tasks = (
         members.join(blocks, "family")
-        .select("doc_id", "family", "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("node", "first_doc_id", "first_text_key", "family", "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .where((F.col("blocks") == 1) | (F.col("own") != other))
-        .select("doc_id", "family", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
+        .select("node", "first_doc_id", "first_text_key", "family", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
     )
-    links = docs.join(tasks, "doc_id").groupBy("family", "i", "j").applyInPandas(
+    same = (F.col("text_key") == F.col("first_text_key")) & F.col("doc_id").eqNullSafe(F.col("first_doc_id"))
+    links = docs.join(tasks, same).select("node", "text", "family", "i", "j").groupBy("family", "i", "j").applyInPandas(
         lambda family: _links(family, words, percent), "a long, b long")
-    groups = component_roots(links).select(F.col("node").alias("first_id"), "root")
-    found = copies.join(groups, "first_id", "left").select(*digest, F.coalesce("root", "first_id").alias("found"))
-    component = F.coalesce("found", "doc_id")
+    rooted = copies.join(component_roots(links), "node", "left").select(*digest, "first", F.coalesce("root", "node").alias("root"))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("group_first"))
+    found = rooted.join(groups, "root").select(*digest, "group_first")
+    grouped = F.col("group_first").isNotNull()
     return signed.join(found, digest, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+        "doc_id", "text_key", "n_shingles", F.when(grouped, F.col("group_first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        (~grouped | row.eqNullSafe(F.col("group_first"))).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """One document of each group of ``docs``, all columns as they are."""
-    copies = near_duplicates(docs, words, percent).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    """One text of each group of ``docs``, all columns as they are; rows that repeat its id and text stay too."""
+    return without_rows(docs, near_duplicates(docs, words, percent).where("not kept"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents by four-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=4)
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=4).drop("text_key")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Model = TypeVar("Model")
 ROWS_PER_LABEL = 4000  # to learn each value of a label from, about 16 MB of text; all other work covers every row
 
 
@@ -15,7 +20,7 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def training_sample(docs: DataFrame, label: str, folds: int, fold: int, rows: int = ROWS_PER_LABEL) -> pd.DataFrame:
+def sampled(docs: DataFrame, label: str, folds: int, fold: int, rows: int = ROWS_PER_LABEL) -> DataFrame:
     """About ``rows`` texts of each value of ``label``, or all if it has fewer, from outside the held-out fold.
 
     They are picked by a hash of the id, which they need; ``of_label`` is the number of texts they
@@ -27,7 +32,28 @@ def training_sample(docs: DataFrame, label: str, folds: int, fold: int, rows: in
     drawn = lambda some: some.join(F.broadcast(sizes), F.col(label) == F.col("_value")).where(draw < rows)
     ids = drawn(usable.select("doc_id", label)).select(F.col("doc_id").alias("_drawn"))
     chosen = drawn(usable.join(F.broadcast(ids), F.col("doc_id") == F.col("_drawn"), "left_semi"))
-    return chosen.select("doc_id", F.col("text").cast("string").alias("text"), label, "of_label").toPandas().sort_values("doc_id", ignore_index=True)
+    return chosen.select("doc_id", F.col("text").cast("string").alias("text"), label, "of_label")
+
+
+def training_sample(docs: DataFrame, label: str, folds: int, fold: int, rows: int = ROWS_PER_LABEL) -> pd.DataFrame:
+    """The texts that ``sampled`` picks, in order of their ids."""
+    return sampled(docs, label, folds, fold, rows).toPandas().sort_values("doc_id", ignore_index=True)
+
+
+def learned(sample: DataFrame, fit: Callable[[pd.DataFrame], Model]) -> Model:
+    """What ``fit`` makes of all rows of a bounded sample, in order of their ids.
+
+    One task works it out, so that neither the texts nor the work on them need memory of the driver.
+    """
+    none = pd.DataFrame({name: pd.Series(dtype=object) for name in sample.columns})
+
+    def in_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = list(frames)
+        if any(map(len, rows)):
+            yield pd.DataFrame({"model": [pickle.dumps(fit(pd.concat(rows).sort_values("doc_id", ignore_index=True)))]})
+
+    found = sample.repartition(1).mapInPandas(in_task, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else fit(none)
 
 
 def odds_shift(sample: pd.DataFrame, label: str) -> float:

@@ -85,15 +85,15 @@ class WordHasher:
         starts, ends, hashes, *prefixes = (np.concatenate(x) for x in zip(*parts, strict=True))
         return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), dict(zip(self.prefix_bytes, prefixes, strict=True)))
 
-    def spans(self, text: bytes, longest: int) -> Iterator[np.ndarray]:
-        """For 1 to ``longest`` bytes, the hash that so many bytes from each position on have as a word."""
+    def spans(self, text: bytes, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each length, the hash that so many bytes from each position on have as a word."""
         data = np.frombuffer(text, dtype=np.uint8)
         if len(data) >= len(self.powers):
             self._grow(len(data))
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(self.codes[data] * self.powers[: len(data)], out=sums[1:])
-        for n in range(1, min(longest, len(data)) + 1):
-            yield mix((sums[n:] - sums[:-n]) * self.inverses[: len(data) - n + 1])
+        for n in (n for n in lengths if n <= len(data)):
+            yield n, mix((sums[n:] - sums[:-n]) * self.inverses[: len(data) - n + 1])
 
     def _blocks(self, data: np.ndarray) -> Iterator[tuple[int, int]]:
         begin = 0

@@ -4,10 +4,13 @@ import random
 
 import pytest
 from brute_force import exact_groups, near_groups, pairs
+from pyspark.sql import functions as F
 from support import data_folder
 
-from aerostat.llm.exact_dedup import CuckooFilter, LiveDigests, exact_duplicates, live_digests, text_digests
-from aerostat.llm.near_dedup import near_duplicates
+from aerostat.llm.decontamination import without_benchmark_text
+from aerostat.llm.exact_dedup import CuckooFilter, LiveDigests, exact_duplicates, live_digests, text_digests, without_exact_duplicates
+from aerostat.llm.mixing import mixed
+from aerostat.llm.near_dedup import near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, family string, digest long, root int"
 
@@ -75,3 +78,25 @@ def test_index_takes_later_rows_in_and_removed_digests_out(spark):
     gone = frame([(0, "c")]).select("digest")
     after = live_digests(frame([(4, "a  b"), (5, "d")]), live, gone)
     assert sorted((r.keep_id, r.group_size) for r in after.collect()) == [(4, 3), (5, 1)]
+
+
+#: Column names of search engines' exports, and those that the operators use themselves.
+NAMES = ["_id", "_source", "copy", "dropped_id", "copy_id", "mix_rate"]
+
+
+def test_removal_keeps_unrelated_rows_with_repeated_or_missing_ids(spark):
+    """Texts made up for the test."""
+    draw = random.Random(9)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(80)]
+    near = [" ".join([*base[:i], "changed", *base[i + 1 :]]) for i in (3, 40, 77)]
+    rows = [(7, near[0]), (7, "quite another text with the same id"), (7, near[1]), (None, near[2]), (None, "a text without an id"), (None, "and one more"),
+            (None, " ".join(reversed(base))), (None, " ".join(["changed", *reversed(base)])), (8, None), (9, None)]
+    docs = spark.createDataFrame([(*row, *NAMES) for row in rows], f"doc_id long, text string, {', '.join(f'{name} string' for name in NAMES)}")
+    kept = without_near_duplicates(docs)
+    texts = [r.text for r in kept.collect()]
+    assert kept.columns == docs.columns
+    assert len(texts) == 7 and len(set(near).intersection(texts)) == 1 and len({rows[6][1], rows[7][1]}.intersection(texts)) == 1
+    assert without_exact_duplicates(docs).count() == 9  # both null texts are empty
+    taken = mixed(docs.withColumn("source", F.lit("one")))
+    assert taken.columns == [*docs.columns, "source", "_copy"] and taken.count() == len(rows)
+    assert without_benchmark_text(docs, spark.createDataFrame([(1, rows[1][1])], "item_id long, text string")).count() == len(rows) - 1

@@ -8,7 +8,7 @@ from brute_force import NOT_SPACE, overlap, pairs, targets
 from support import data_folder
 
 from aerostat.llm.chat import chat_digests, format_chats, parse_chat
-from aerostat.llm.decontamination import benchmark_overlap, without_benchmark_text
+from aerostat.llm.decontamination import MAX_BROADCAST_WINDOWS, benchmark_overlap, without_benchmark_text
 from aerostat.llm.mixing import mixed, source_mix, source_targets
 
 #: Made up for the tests: a benchmark passage, and texts that hold it in part.
@@ -17,16 +17,17 @@ PASSAGE = "The Σίσυφος rolls a 2nd STONE up, and it rolls down once more
 
 def made_up():
     docs = [(1, "x " + PASSAGE.upper().replace("ΣΊΣΥΦΟΣ", "Σίσυφος") + " y"), (2, PASSAGE[:40]), (3, "short answer here"), (4, None), (5, ""),
-            (6, ("filler " + PASSAGE + " ") * 300), (7, "the σίσυφος rolls a 2nd stone up and it rolls down"), (8, "answer short")]
+            (6, ("filler " + PASSAGE + " ") * 300), (9, ("other " * 30 + PASSAGE + " ") * 450), (7, "the σίσυφος rolls a 2nd stone up and it rolls down"), (8, "answer short")]
     return docs, [(10, PASSAGE), (9, "Short answer"), (11, None), (12, "..."), (13, PASSAGE + " again")]
 
 
+@pytest.mark.parametrize("broadcast_windows", [MAX_BROADCAST_WINDOWS, 0])
 @pytest.mark.parametrize("source", ["made up", "sf0.001", "odd"])
-def test_overlap_is_that_of_brute_force(spark, source):
+def test_overlap_is_that_of_brute_force(spark, source, broadcast_windows):
     folder = source if source == "made up" else data_folder(source)
     docs, items = made_up() if source == "made up" else (pairs(folder), pairs(folder, "benchmark", "item_id"))
     table = spark.createDataFrame([(*d, 1, [2]) for d in docs], "doc_id long, text string, length long, items array<int>")
-    found = benchmark_overlap(table, bench := spark.createDataFrame(items, "item_id long, text string"))
+    found = benchmark_overlap(table, bench := spark.createDataFrame(items, "item_id long, text string"), broadcast_windows=broadcast_windows)
     expected = overlap(docs, items, 10)
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == expected
     assert {r.doc_id for r in without_benchmark_text(table, bench).collect()} == {d for d, x in expected.items() if not x[1]}

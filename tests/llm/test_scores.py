@@ -96,6 +96,14 @@ def test_texts_with_disguised_insults_score_as_toxic(spark, insults, text):
     assert [r.score >= toxicity.TOXIC_SCORE for r in found] == [True, False, False]
 
 
+def test_long_words_are_known_and_marks_belong_to_their_letters():
+    """The word is made up for the test; the sentence is a plain one."""
+    hasher, word = toxicity._hasher(), b"gromble" * 6
+    vocabulary = toxicity.Vocabulary.count([hasher([b"you are " + word] * 5)])
+    assert vocabulary.split(b"youare" + word, hasher).split() == [b"you", b"are", word]
+    assert not any(map(toxicity.is_disguised, "मेरी बिल्ली चटाई पर बैठी है और सो रही है".split()))
+
+
 def test_a_rare_label_is_learned_from_a_large_table(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "concat('text ', id) text", "if(id % 2000 = 7, 'rare', 'common') lang")
     sample = training_sample(docs, "lang", 3, 1, rows=100)
