@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostat.plans import aircraft, airports, carriers, models, network, quality, routes
-from aerostat.plans import samples, sequences, time_slots
+from aerostat.plans import rotations, samples, sequences, time_slots
 
-_MODULES = [time_slots, airports, carriers, aircraft, routes, quality, sequences, samples,
+_MODULES = [time_slots, airports, carriers, aircraft, routes, quality, sequences, rotations, samples,
             network, models]
 
 

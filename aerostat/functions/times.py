@@ -11,6 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+DAY_MINUTES = 1440
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,6 +42,20 @@ def clock_minutes(t: Column | str) -> Column:
     return (F.floor(t / 100) * 60 + t % 100).cast("int")
 
 
+def minute_of_day(t: Column | str) -> Column:
+    """Minute of an ``hhmm`` time on its own clock, 0 to 1439; ``2400`` is 0."""
+    return F.pmod(clock_minutes(t), F.lit(DAY_MINUTES))
+
+
+def arrival_day(departs: Column, arrives: Column, elapsed: Column) -> Column:
+    """Days from the departure's date to the arrival's, both given as minutes of their days.
+
+    Clocks may differ between airports, so it is the day that brings the arrival nearest to the
+    departure plus the ``elapsed`` minutes; of two equally near ones the earlier.
+    """
+    return F.floor((departs + elapsed - arrives + (DAY_MINUTES // 2 - 1)) / DAY_MINUTES)
+
+
 def flight_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """DATE from integer parts; NULL when they form no calendar date."""
     return F.try_make_timestamp_ntz(

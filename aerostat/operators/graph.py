@@ -129,3 +129,31 @@ def breadth_first_hops(sources: DataFrame, edges: DataFrame) -> DataFrame:
         if frontier.limit(1).count() == 0:
             return visited
         visited = checkpointed(visited.unionByName(frontier))
+
+
+def earliest_arrivals(sources: DataFrame, legs: DataFrame, change: int) -> DataFrame:
+    """Earliest arrival at every node that timed legs reach from a source on the same day.
+
+    ``sources`` has ``day`` and ``node``, where a journey may start at any time.  ``legs`` has ``day``,
+    ``src``, ``dst``, ``departs`` and ``arrives``.  Every later leg leaves at least ``change`` after the
+    arrival before it.  Returns ``day``, ``node``, ``arrives`` and ``legs``, the fewest that arrive then.
+
+    Round after round extends the journeys that improved in the last one by a leg.  A better arrival
+    takes the place of a worse one only in the next round, so the round that found it is its number of legs.
+    """
+    legs = legs.where(F.col("src") != F.col("dst")).groupBy("day", "src", "dst", "departs").agg(F.min("arrives").alias("arrives"))
+    legs = legs.join(sources.select("day", F.col("node").alias("dst")), ["day", "dst"], "left_anti")
+    legs = checkpointed(legs.repartition("day", "src"))
+    taken = legs.join(sources.select("day", F.col("node").alias("src")), ["day", "src"], "left_semi")
+    reached, legs_flown = None, 0
+    while True:
+        legs_flown += 1
+        found = taken.groupBy("day", F.col("dst").alias("node")).agg(F.min("arrives").alias("arrives")).withColumn("legs", F.lit(legs_flown))
+        if reached is not None:
+            best = F.min(F.struct("arrives", "legs")).alias("best")
+            found = reached.unionByName(found).groupBy("day", "node").agg(best).select("day", "node", "best.*")
+        reached = checkpointed(found)
+        improved = reached.where(F.col("legs") == legs_flown).select("day", F.col("node").alias("src"), F.col("arrives").alias("ready"))
+        if improved.isEmpty():
+            return reached
+        taken = legs.join(improved, ["day", "src"]).where(F.col("departs") >= F.col("ready") + change)

@@ -3,18 +3,18 @@
 Each flight is fanned out to its two ends inside the scan stage and counted
 with a partial aggregate, so a hub that sees a tenth of all movements adds
 one partial row per task to the shuffle.  City names come from the airport
-list, a bounded dimension that is broadcast after a size check - and for the
-top-k reports only after ranking, so the lookup touches k rows.
+list by a plain join, for the top-k reports only after ranking, so that the
+lookup touches k rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostat.sources.sinks import writes_report
 from aerostat.functions.delays import count_where, share
-from aerostat.functions.times import flight_date, clock_hour
+from aerostat.functions.times import clock_hour, flight_date, scheduled_departure_time
 from aerostat.operators.movements import airport_ends, airport_movements
 from aerostat.operators.ranking import competition_rank, top_k, top_k_per_group
 from aerostat.operators.windows import trailing_days
@@ -239,3 +239,33 @@ def cancellation_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
     month = Window.partitionBy("origin", "year", "month")
     return per.withColumn("share", share("cancelled", F.sum("cancelled").over(month)))
+
+
+def last_event_before(rows: DataFrame, place: str, moment: str, event: Column) -> DataFrame:
+    """The latest ``moment`` of a row with an ``event`` at the same ``place``, strictly before the row's own.
+
+    Returns ``rows`` with it as ``last_event``.  Rows are compared within a day, and a day without an earlier
+    event takes over the last one of the days before, so no window holds all rows of a busy place.
+    """
+    rows = rows.withColumn("event_moment", F.when(event, F.col(moment))).withColumn("moment_day", F.to_date(moment))
+    days = rows.groupBy(F.col(place).alias("event_place"), F.col("moment_day").alias("event_day")).agg(F.max("event_moment").alias("last_of_day"))
+    earlier_days = Window.partitionBy("event_place").orderBy("event_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("event_place", "event_day", F.max("last_of_day").over(earlier_days).alias("given"))
+    earlier = Window.partitionBy(place, "moment_day").orderBy(F.minute(moment) + 60 * F.hour(moment)).rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("own_day", F.max("event_moment").over(earlier))
+    same = F.col(place).eqNullSafe(F.col("event_place")) & (F.col("moment_day") == F.col("event_day"))
+    return rows.join(days, same, "left").withColumn("last_event", F.coalesce("own_day", "given")).drop(
+        "event_moment", "moment_day", "event_place", "event_day", "given", "own_day")
+
+
+def last_weather_event_before_departure(spark: SparkSession, folder: str) -> DataFrame:
+    """Each departure with the latest earlier flight that weather cancelled at its airport, and the minutes since."""
+    flights = load_current_flights(spark, folder).withColumn("flight_date", flight_date("year", "month", "day_of_month"))
+    flights = flights.where(F.col("flight_date").isNotNull() & F.col("crs_dep_time").isNotNull())
+    flights = flights.withColumn("scheduled_departure", scheduled_departure_time("flight_date", "crs_dep_time"))
+    weather = (F.col("cancelled") == 1) & F.col("cancellation_code").eqNullSafe(F.lit("B"))
+    found = last_event_before(flights.where((F.col("cancelled") == 0) | weather), "origin", "scheduled_departure", weather)
+    return found.where(F.col("cancelled") == 0).select(
+        "flight_date", F.col("unique_carrier").alias("carrier"), "flight_num", "origin", "scheduled_departure",
+        F.col("last_event").alias("last_weather_cancellation"),
+        F.timestamp_diff("MINUTE", "last_event", "scheduled_departure").alias("minutes_since"))

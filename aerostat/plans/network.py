@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostat.functions.delays import count_where
-from aerostat.operators.graph import breadth_first_hops, connected_components, pagerank
+from aerostat.functions.times import arrival_day, flight_date, minute_of_day
+from aerostat.operators.graph import breadth_first_hops, connected_components, earliest_arrivals, pagerank
 from aerostat.operators.ranking import top_k
 from aerostat.plans.common import load_current_flights
 from aerostat.session import checkpointed
@@ -53,14 +54,42 @@ def airport_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _hub(routes: DataFrame) -> DataFrame:
+    """The busiest departure airport, as one row with ``src``."""
+    departures = routes.groupBy("src").agg(F.sum("flights").alias("n"))
+    return top_k(departures, [F.desc("n"), F.asc("src")], 1).select("src")
+
+
 def min_hops_from_hub(spark: SparkSession, folder: str) -> DataFrame:
     """Fewest flight legs from the busiest departure airport to each airport
     it reaches, over flights that were neither cancelled nor diverted."""
     routes = _routes(spark, folder)
-    departures = routes.groupBy("src").agg(F.sum("flights").alias("n"))
-    hub = top_k(departures, [F.desc("n"), F.asc("src")], 1).select(
-        F.col("src").alias("node"), F.col("src").alias("source")
-    )
+    hub = _hub(routes).select(F.col("src").alias("node"), F.col("src").alias("source"))
     hops = breadth_first_hops(hub, routes.where("flown > 0"))
     return hops.select(F.col("node").alias("airport"), F.col("source").alias("hub"),
                        F.col("hops").cast("int"))
+
+
+CHANGE_MINUTES = 30
+
+
+def same_day_legs(flights: DataFrame) -> DataFrame:
+    """Flights as planned that arrive on the day they leave: ``day``, ``src``, ``dst``, and the minutes on each airport's own clock."""
+    departs, arrives = minute_of_day("crs_dep_time"), minute_of_day("crs_arr_time")
+    planned = flights.where((F.col("cancelled") == 0) & (F.col("diverted") == 0) & (arrival_day(departs, arrives, F.col("crs_elapsed_time")) == 0))
+    return planned.select(flight_date("year", "month", "day_of_month").alias("day"), F.col("origin").alias("src"), F.col("dest").alias("dst"),
+                          departs.alias("departs"), arrives.alias("arrives")).where("day is not null")
+
+
+def earliest_arrival_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the earliest scheduled arrival at every airport for journeys from the busiest departure airport.
+
+    Journeys start at any time of the day and allow 30 minutes for each change.
+    """
+    flights = load_current_flights(spark, folder)
+    hub = checkpointed(_hub(flights.groupBy(F.col("origin").alias("src")).agg(F.count(F.lit(1)).alias("flights")))).first()
+    legs = checkpointed(same_day_legs(flights))
+    name = F.lit(hub["src"] if hub else None).cast("string")
+    reached = earliest_arrivals(legs.select("day", name.alias("node")).distinct(), legs, CHANGE_MINUTES)
+    return reached.select(F.col("day").alias("flight_date"), F.col("node").alias("airport"), name.alias("hub"),
+                          F.col("arrives").alias("arrival_minute"), F.col("legs").cast("int").alias("legs"))
