@@ -59,13 +59,14 @@ def _covered(spans: Column) -> Column:
 
 def _found_in_words(places: DataFrame, windows: DataFrame) -> DataFrame:
     """Windows found at the given places, whose rows hold the words that must agree."""
-    found = places.join(F.broadcast(windows), ["key", "length"])
-    return found.where(_passage(F.col("words"), F.col("position"), F.col("length")) == F.col("passage"))
+    position, length = F.col("position"), F.col("length")
+    found = places.join(F.broadcast(windows), "key").where(position + length <= F.size("words") + 1)
+    return found.where(_passage(F.col("words"), position, length) == F.col("passage"))
 
 
 def _found_by_shuffle(keyed: DataFrame, places: DataFrame, windows: DataFrame) -> DataFrame:
     """The same for any number of windows: only hashes are shuffled, and texts with hits read again for their words."""
-    hits = places.select("doc_id", "text_key", "position", "length", "key").join(windows.select("key", "length"), ["key", "length"], "left_semi")
+    hits = places.select("doc_id", "text_key", "position", "key").join(windows.select("key", "length").distinct(), "key")
     hits = hits.groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).agg(
         F.collect_set(F.struct("position", "length", "key")).alias("hits"))
     same = (F.col("text_key") == F.col("hit_key")) & F.col("doc_id").eqNullSafe(F.col("hit_id"))
@@ -88,17 +89,15 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORD
     windows = saved(_windows(items, size))
     lengths = sorted(row["length"] for row in windows.select("length").distinct().collect())  # at most ``size`` of them
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), _words(F.col("text")).alias("words"))
-    position, length = F.col("position"), F.col("length")
+    position = F.col("position")
     places = (
         keyed.where(F.size("words") > 0).withColumn("hashes", _hashes(F.col("words")))
         .select("*", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("position"))
     )
     if len(lengths) == 1:
-        places = places.select("*", F.lit(lengths[0]).alias("length"), _key(position, lengths[0]).alias("key"))
+        places = places.select("*", _key(position, lengths[0]).alias("key"))
     else:
-        key_of = (F.struct(F.lit(n).alias("length"), _key(position, n).alias("key")) for n in lengths)
-        places = places.select("*", F.inline(F.array(*key_of).cast("array<struct<length:int,key:bigint>>")))
-    places = places.where(position + length <= F.size("words") + 1)
+        places = places.select("*", F.explode(F.array(*(_key(position, n) for n in lengths)).cast("array<bigint>")).alias("key"))
     few = windows.limit(broadcast_windows + 1).count() <= broadcast_windows
     found = _found_in_words(places, windows) if few else _found_by_shuffle(keyed, places, windows)
     hits = found.groupBy("doc_id", "text_key").agg(
