@@ -108,6 +108,17 @@ def _links(family: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes, "b": nodes[linked_sets(sets, percent)]})
 
 
+def _table_keys(signed: DataFrame) -> DataFrame:
+    """The table keys of each node, made of those half keys only that another node has too."""
+    side = lambda name, first: F.transform(name, lambda half: F.struct(F.lit(first).alias("first"), half.alias("half")))
+    halves = signed.select("node", F.inline(F.concat(side("left", True), side("right", False))))
+    shared = halves.groupBy("half").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("half")
+    half = lambda first: F.collect_set(F.when(F.col("first") == first, F.col("half")))
+    pairs = halves.join(shared, "half").groupBy("node").agg(half(True).alias("left"), half(False).alias("right"))
+    keys = pairs.select("node", "right", F.explode("left").alias("l")).select("node", "l", F.explode("right").alias("r"))
+    return keys.select("node", F.xxhash64("l", "r").alias("key"))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are at least ``percent`` % alike.
 
@@ -128,8 +139,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     copies = signed.where("n_shingles > 0").groupBy(*digest).agg(F.min(row).alias("first"))
     copies = saved(copies.withColumn("node", F.monotonically_increasing_id()))
     firsts = signed.join(copies, digest).where(row.eqNullSafe(F.col("first")))
-    keys = firsts.select("node", "right", F.explode("left").alias("l")).select("node", "l", F.explode("right").alias("r"))
-    keys = keys.select("node", F.xxhash64("l", "r").alias("key"))
+    keys = saved(_table_keys(firsts))
     shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
     families = component_roots(keys.join(shared, "key").select("a", F.col("node").alias("b")))
 
