@@ -7,7 +7,7 @@ and the language with the most letters names it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostat.llm.samples import held_out, training_sample
+from aerostat.llm.samples import held_out
 from aerostat.llm.words import BATCH_BYTES, WordHasher, Words, batches
 
 FOLDS, FOLD = 3, 1
@@ -44,6 +44,7 @@ def _scripts() -> np.ndarray:
 
 
 SCRIPTS = _scripts()
+N_SCRIPTS = int(SCRIPTS.max()) + 1
 
 
 def _triples(words: Words) -> np.ndarray:
@@ -56,6 +57,36 @@ def _triples(words: Words) -> np.ndarray:
     return (codes ^ (codes >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(17)
 
 
+def _language_counts(frames: Iterable[pd.DataFrame]) -> dict[str, np.ndarray]:
+    """For each language how many triples fall into each bucket, and behind them how many words use each script."""
+    hasher, tables = WordHasher(NOT_LETTERS), {}
+    for frame in frames:
+        for language, own in frame.groupby("lang")["text"]:
+            table = tables.setdefault(str(language), np.zeros(TRIPLES + N_SCRIPTS, dtype=np.int64))
+            for _, texts in batches(list(own)):
+                words = hasher(texts)
+                table[:TRIPLES] += np.bincount(_triples(words), minlength=TRIPLES)
+                table[TRIPLES:] += np.bincount(_word_scripts(words), minlength=N_SCRIPTS)
+    return tables
+
+
+def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for language, table in _language_counts(frames).items():
+        seen = np.flatnonzero(table)
+        yield pd.DataFrame({"lang": language, "bucket": seen, "times": table[seen]})
+
+
+def learn_languages(docs: DataFrame) -> LanguageModel:
+    """A model of every language in ``lang``, from the letters of all texts that have one; only counts reach the driver."""
+    labelled = docs.selectExpr("cast(lang as string) lang", "cast(text as string) text").where("lang is not null and text is not null")
+    counts = labelled.mapInPandas(_count, "lang string, bucket int, times long").groupBy("lang", "bucket").agg(F.sum("times").alias("times"))
+    tables: dict[str, np.ndarray] = {}
+    for language, own in counts.toPandas().groupby("lang"):  # at most a row for each language and bucket
+        tables[str(language)] = np.zeros(TRIPLES + N_SCRIPTS)
+        tables[str(language)][own["bucket"].to_numpy(dtype=np.int64)] = own["times"]
+    return LanguageModel.from_counts(tables)
+
+
 @dataclass
 class LanguageModel:
     names: list[str]
@@ -64,18 +95,16 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: list[str], languages: list[str]) -> LanguageModel:
-        names, label = np.unique(np.array(languages, dtype=str), return_inverse=True)
-        counts, scripts = np.full((TRIPLES, len(names)), 0.1), np.zeros((int(SCRIPTS.max()) + 1, len(names)))
-        hasher = WordHasher(NOT_LETTERS)
-        for first, encoded in batches(texts):
-            words = hasher(encoded)
-            owner = label[first + np.repeat(np.arange(len(encoded)), [len(t) + 1 for t in encoded])]
-            triples, of_word = _triples(words), label[first + words.text_of_word()]
-            for k in range(len(names)):
-                counts[:, k] += np.bincount(triples[owner == k], minlength=TRIPLES)
-                scripts[:, k] += np.bincount(_word_scripts(words)[of_word == k], minlength=len(scripts))
+        return cls.from_counts(_language_counts([pd.DataFrame({"text": texts, "lang": languages})]))
+
+    @classmethod
+    def from_counts(cls, tables: dict[str, np.ndarray]) -> LanguageModel:
+        """From each language's number of triples by bucket, and of words by script behind those."""
+        names = sorted(tables)
+        counts = np.stack([tables[name] for name in names] or [np.zeros(TRIPLES + N_SCRIPTS)], axis=1)[:, : len(names)]
+        triples, scripts = counts[:TRIPLES] + 0.1, counts[TRIPLES:]
         used = scripts >= LEAST_SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
-        return cls([str(n) for n in names], np.log(counts / counts.sum(axis=0)).astype(np.float32), used)
+        return cls(names, np.log(triples / triples.sum(axis=0)).astype(np.float32), used)
 
     def word_scores(self, texts: list[bytes], hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Scores of each word by language, words' lengths in bytes, and words per text."""
@@ -94,7 +123,7 @@ class LanguageModel:
         order = np.argsort(-counts, kind="stable")
         firsts = (np.cumsum(counts) - counts)[order]
         left = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), side="left")  # texts with a word at each step
-        came_from = np.zeros(scores.shape, dtype=np.uint8)
+        came_from = np.zeros(scores.shape, dtype=np.min_scalar_type(scores.shape[1]))
         best, own = np.zeros((len(counts), scores.shape[1]), dtype=np.float64), np.arange(scores.shape[1])
         for step, active in enumerate(left):
             now, at = best[:active], firsts[:active] + step
@@ -102,7 +131,7 @@ class LanguageModel:
             switched = now[np.arange(active), top] - SWITCH_PRICE
             came_from[at] = np.where(switched[:, None] > now, top[:, None], own)
             best[:active] = np.maximum(now, switched[:, None]) + scores[at]
-        label, chosen = best.argmax(axis=1), np.zeros(len(scores), dtype=np.uint8)
+        label, chosen = best.argmax(axis=1), np.zeros(len(scores), dtype=np.int64)
         for step in range(len(left) - 1, -1, -1):
             active = left[step]
             at = firsts[:active] + step
@@ -157,8 +186,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``language``, ``score`` and ``spans`` of every row.
 
     ``score`` is the share of the letters in that language; a span is the number of its first
-    word and its language.  A text without letters, or null, is ``und`` with a score of 0.
+    word and its language.  A text without letters, or null, is ``und`` with a score of 0; so are all
+    texts if the model knows no language.
     """
+    if not model.names:
+        return docs.selectExpr("cast(doc_id as long) doc_id", f"'{UNKNOWN}' language", "0D score",
+                               "cast(array() as array<struct<word: long, language: string>>) spans")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInPandas(
         lambda frames: _predict(frames, shared.value),
@@ -168,7 +201,6 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of all documents, learned from labelled ones outside the held-out third."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    sample = training_sample(docs, "lang", FOLDS, FOLD)
-    model = LanguageModel.fit(list(sample["text"]), list(sample["lang"]))
+    model = learn_languages(docs.where(~held_out(F.col("doc_id"), FOLDS, FOLD)))
     return predict_languages(docs, model).select(
         "doc_id", held_out(F.col("doc_id"), FOLDS, FOLD).alias("held_out"), F.col("language").alias("lang_pred"), "score")

@@ -132,7 +132,6 @@ def deduplicated_page_archives(spark: SparkSession, folder: str, output: str | N
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
     records = saved(read_archives(spark, path))
     originals = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("digest"), F.col("payload_bytes").alias("bytes")).distinct()
-    found = records.join(originals, "refers_to", "left")
-    return found.select("page_id", F.coalesce("bytes", "payload_bytes").alias("payload_bytes"),
-                        F.coalesce("digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("bytes")).distinct()
+    found = records.join(originals, ["refers_to", "payload_digest"], "left")  # one page may hold several texts
+    return found.select("page_id", F.coalesce("bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")

@@ -59,6 +59,16 @@ def test_language_spans_of_a_mixed_text(spark):
     assert (found[2].language, found[2].score, found[3].language) == ("und", 0.0, "el")
 
 
+def test_hundreds_of_languages_and_none_at_all(spark):
+    """The languages are made up for the test: each has a word of its own."""
+    word = lambda k: "".join(chr(97 + k // 17**i % 17 + i) for i in range(3)) * 4
+    docs = spark.createDataFrame([(k, word(k) + " " + word(k), f"l{k:03}") for k in range(300)], "doc_id long, text string, lang string")
+    found = language.predict_languages(docs, language.learn_languages(docs)).collect()
+    assert all(r.language == f"l{r.doc_id:03}" for r in found) and len(found) == 300
+    unknown = language.predict_languages(docs, language.learn_languages(docs.withColumn("lang", F.lit(None)))).collect()
+    assert {(r.language, r.score) for r in unknown} == {("und", 0.0)} and len(unknown) == 300
+
+
 def test_disguised_words_are_restored(spark):
     """The insult is made up, and so are its disguises."""
     docs = spark.createDataFrame([(i, "the plain gromble went home and the gromble slept") for i in range(50)], "doc_id long, text string")
@@ -166,6 +176,16 @@ def test_archives_read_back_and_share_payloads(spark, tmp_path):
             list(warc.parse_records(io.BytesIO(max(files, key=len)[:-cut])))
 
 
+def test_a_page_with_two_texts_keeps_both(spark, tmp_path):
+    """Pages made up for the test: page 9 holds the shared text and another one."""
+    shared, other = "a" * 2000, "b" * 3000
+    rows = [(9, "u", shared), (9, "u", other), (1, "u", shared)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = warc.deduplicated_page_archives(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to or 0) for r in found) == [
+        (1, 2000, "revisit", 9), (9, 2000, "response", 0), (9, 3000, "response", 0)]
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_page_archives_follow_the_page_table(spark, name):
     pages = pd.read_parquet(f"{data_folder(name)}/pages.parquet")
