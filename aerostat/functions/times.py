@@ -76,6 +76,12 @@ def scheduled_departure_time(
     return F.timestamp_add("MINUTE", minutes, _col(date).cast("timestamp_ntz"))
 
 
+def utc_date(timestamp: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(timestamp)) / micros_per_day).cast("int"))
+
+
 def epoch_day(date: Column | str) -> Column:
     """Days since 1970-01-01, for calendar-day window frames."""
     return F.unix_date(_col(date))

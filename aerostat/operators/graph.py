@@ -157,3 +157,27 @@ def earliest_arrivals(sources: DataFrame, legs: DataFrame, change: int) -> DataF
         if improved.isEmpty():
             return reached
         taken = legs.join(improved, ["day", "src"]).where(F.col("departs") >= F.col("ready") + change)
+
+
+def core_depths(edges: DataFrame) -> DataFrame:
+    """How deep each node lies in the core of an undirected network without loops.
+
+    A node's depth is the greatest k for which it belongs to a set of nodes that each have k neighbours
+    within the set.  ``edges`` has ``src`` and ``dst``, one row per pair of neighbours.  Returns ``node``,
+    ``neighbours`` and ``depth`` for the nodes with neighbours.
+
+    Depths start at the number of neighbours.  In each round a node's depth becomes the greatest h for which
+    at least h of its neighbours are h deep; once no depth falls any more, all are exact.
+    """
+    links = checkpointed(edges.select("src", "dst").union(edges.select("dst", "src")))
+    depths = checkpointed(links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("neighbours")).withColumn("depth", F.col("neighbours")))
+    deepest_first = Window.partitionBy("src").orderBy(F.desc("depth"))  # a row per depth, not per neighbour
+    while True:
+        counts = links.join(depths.select(F.col("node").alias("dst"), "depth"), "dst").groupBy("src", "depth").agg(F.count(F.lit(1)).alias("n"))
+        supported = counts.withColumn("at_least", F.sum("n").over(deepest_first)).groupBy(F.col("src").alias("node")).agg(
+            F.max(F.least("depth", "at_least")).alias("_supported"))
+        updated = checkpointed(depths.join(supported, "node").select(
+            "node", "neighbours", F.least("depth", "_supported").alias("depth"), (F.col("_supported") < F.col("depth")).alias("_fell")))
+        depths = updated.drop("_fell")
+        if updated.where("_fell").isEmpty():
+            return depths

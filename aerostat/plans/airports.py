@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerostat.sources.sinks import writes_report
 from aerostat.functions.delays import count_where, share
-from aerostat.functions.times import clock_hour, flight_date, scheduled_departure_time
+from aerostat.functions.times import clock_hour, epoch_day, flight_date, scheduled_departure_time
 from aerostat.operators.movements import airport_ends, airport_movements
 from aerostat.operators.ranking import competition_rank, top_k, top_k_per_group
 from aerostat.operators.windows import trailing_days
@@ -269,3 +269,39 @@ def last_weather_event_before_departure(spark: SparkSession, folder: str) -> Dat
         "flight_date", F.col("unique_carrier").alias("carrier"), "flight_num", "origin", "scheduled_departure",
         F.col("last_event").alias("last_weather_cancellation"),
         F.timestamp_diff("MINUTE", "last_event", "scheduled_departure").alias("minutes_since"))
+
+
+LEVEL_DAYS = 45
+LEAST_SHIFT = 1.5  # times the usual spread of the airport's days
+
+
+def level_shifts(daily: DataFrame, days: int = LEVEL_DAYS, least_shift: float = LEAST_SHIFT) -> DataFrame:
+    """Days on which the usual ``day_mean`` of an origin moves to another level.
+
+    A day's shift is the median of the ``days`` days that start with it minus the median of as many days
+    before.  It counts if it is large against the spread of all the origin's days (their median distance from
+    their own median) and no shift fewer than ``days`` places away is larger, or equal and earlier.  Days are
+    those present in ``daily``, one row each, so a window holds no more rows than an airport has days.
+    """
+    everything, by_day = Window.partitionBy("origin"), Window.partitionBy("origin").orderBy("flight_date")
+    median = lambda value, over: F.percentile(value, 0.5).over(over)
+
+    def level(first: int) -> Column:
+        over = by_day.rowsBetween(first, first + days - 1)
+        return F.when(F.count("day_mean").over(over) == days, median("day_mean", over))
+
+    levels = daily.select("origin", "flight_date", "day_mean", level(-days).alias("level_before"), level(0).alias("level_after"),
+                          median("day_mean", everything).alias("usual"))
+    size = F.struct(F.abs("shift").alias("size"), (-epoch_day("flight_date")).alias("earliness"))
+    shifts = levels.withColumn("shift", F.col("level_after") - F.col("level_before")).select(
+        "*", size.alias("rank"), median(F.abs(F.col("day_mean") - F.col("usual")), everything).alias("spread"))
+    largest_near = F.max("rank").over(by_day.rowsBetween(1 - days, days - 1))
+    return shifts.withColumn("largest_near", largest_near).where(
+        (F.col("shift") != 0) & (F.abs("shift") >= least_shift * F.col("spread")) & (F.col("rank") == F.col("largest_near"))
+    ).select("origin", "flight_date", "level_before", "level_after", "shift")
+
+
+def delay_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which an airport's usual departure delay shifts to another level."""
+    f = load_current_flights(spark, folder).where("dep_delay is not null").withColumn("flight_date", flight_date("year", "month", "day_of_month"))
+    return level_shifts(f.where("flight_date is not null").groupBy("origin", "flight_date").agg(F.avg("dep_delay").alias("day_mean")))

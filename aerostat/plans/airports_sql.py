@@ -183,3 +183,26 @@ FROM (SELECT origin, year, month, cancellation_code, count(*) AS cancelled
 """,
     "flights",
 )
+
+DELAY_CHANGE_POINTS_SQL = with_views(
+    """
+SELECT origin, flight_date, level_before, level_after, shift FROM shifts s
+WHERE shift <> 0 AND abs(shift) >= 1.5 * (SELECT median(abs(d.day_mean - d.usual)) FROM levels d WHERE d.origin = s.origin)
+  AND NOT EXISTS (
+    SELECT 1 FROM shifts o WHERE o.origin = s.origin AND o.place <> s.place AND abs(o.place - s.place) < 45
+      AND (abs(o.shift) > abs(s.shift) OR (abs(o.shift) = abs(s.shift) AND o.place < s.place)))
+""",
+    "flights",
+    ctes={
+        "days": f"""
+  SELECT origin, {FLIGHT_DATE} AS flight_date, avg(dep_delay) AS day_mean FROM flights
+  WHERE dep_delay IS NOT NULL AND {FLIGHT_DATE} IS NOT NULL GROUP BY ALL""",
+        "levels": """
+  SELECT *, median(day_mean) OVER (PARTITION BY origin) AS usual, row_number() OVER (PARTITION BY origin ORDER BY flight_date) AS place,
+         count(*) OVER (PARTITION BY origin) AS n,
+         median(day_mean) OVER (PARTITION BY origin ORDER BY flight_date ROWS BETWEEN 45 PRECEDING AND 1 PRECEDING) AS level_before,
+         median(day_mean) OVER (PARTITION BY origin ORDER BY flight_date ROWS BETWEEN CURRENT ROW AND 44 FOLLOWING) AS level_after
+  FROM days""",
+        "shifts": "SELECT *, level_after - level_before AS shift FROM levels WHERE place > 45 AND place + 44 <= n",
+    },
+)

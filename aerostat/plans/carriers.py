@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from aerostat.sources.sinks import writes_report
 from aerostat.functions.delays import clamp_delay, count_where, share, sum_or_zero, truncated_mean
+from aerostat.functions.times import utc_date
 from aerostat.operators.ranking import argmax_with_ties, dense_position
 from aerostat.plans.common import load_current_flights, load_lines
+from aerostat.schemas import FLIGHT_IDENTITY
+from aerostat.sources.flights import typed_flights
+from aerostat.sources.tables import flight_records
 
 
 def carrier_stats(lines: DataFrame, delayed_only: bool = False) -> DataFrame:
@@ -222,3 +226,33 @@ def delay_percentiles_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
         ["carrier"], "arr_delay", {"p50": 50, "p90": 90, "p99": 99},
     )
     return out.select("carrier", "n", "p50", "p90", "p99")
+
+
+FIRST_REPORT_DAY = 11  # of the month after the flights
+
+
+def first_and_current(typed: DataFrame) -> DataFrame:
+    """Per flight identity its latest version, and the latest of those delivered in time for the month's first report.
+
+    ``last`` and ``first`` hold ``received_at``, ``source_file`` and ``arr_delay``; ``first`` is null for a flight that came later.
+    """
+    received = utc_date("received_at")
+    month = lambda year, month: year.cast("long") * 12 + month
+    day_received = month(F.year(received), F.month(received)) * 100 + F.dayofmonth(received)
+    in_time = day_received < (month(F.col("year"), F.col("month")) + 1) * 100 + FIRST_REPORT_DAY
+    version = F.struct("received_at", "source_file", "arr_delay")
+    return typed.groupBy(*FLIGHT_IDENTITY).agg(F.max(version).alias("last"), F.max(F.when(in_time, version)).alias("first"))
+
+
+def restated_monthly_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly figures per carrier as first reported, next to those after late deliveries and corrections.
+
+    The first report of a month takes what was delivered before the 11th of the next one.
+    """
+    dated = typed_flights(flight_records(spark, folder)).where("year is not null and month between 1 and 12")
+    first, last = F.col("first.arr_delay"), F.col("last.arr_delay")
+    return first_and_current(dated).groupBy(F.col("unique_carrier").alias("carrier"), "year", "month").agg(
+        F.count("first").alias("first_flights"), F.count("last").alias("flights"),
+        count_where(first < 0).alias("first_early"), count_where(last < 0).alias("early"),
+        F.avg(first).alias("first_mean_delay"), F.avg(last).alias("mean_delay"),
+        count_where(F.col("first").isNotNull() & ~first.eqNullSafe(last)).alias("corrected_flights"))

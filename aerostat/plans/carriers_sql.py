@@ -148,3 +148,25 @@ GROUP BY carrier, n
 """,
     "flights",
 )
+
+RESTATED_MONTHLY_FIGURES_SQL = with_views(
+    """
+SELECT n.unique_carrier AS carrier, n.year, n.month, count(o.received_at) AS first_flights, count(*) AS flights,
+       count(*) FILTER (WHERE o.arr_delay < 0) AS first_early, count(*) FILTER (WHERE n.arr_delay < 0) AS early,
+       avg(o.arr_delay) AS first_mean_delay, avg(n.arr_delay) AS mean_delay,
+       count(*) FILTER (WHERE o.received_at IS NOT NULL AND o.arr_delay IS DISTINCT FROM n.arr_delay) AS corrected_flights
+FROM flights n LEFT JOIN reported o
+  ON o.year = n.year AND o.month = n.month AND o.day_of_month IS NOT DISTINCT FROM n.day_of_month
+  AND o.unique_carrier = n.unique_carrier AND o.flight_num IS NOT DISTINCT FROM n.flight_num AND o.origin = n.origin
+WHERE n.year IS NOT NULL AND n.month BETWEEN 1 AND 12
+GROUP BY n.unique_carrier, n.year, n.month
+""",
+    "flights",
+    ctes={"reported": """
+  SELECT * FROM typed
+  WHERE month BETWEEN 1 AND 12
+    AND received_at::TIMESTAMP < make_date(year, month, 11) + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (
+    PARTITION BY year, month, day_of_month, unique_carrier, flight_num, origin
+    ORDER BY received_at DESC, source_file DESC) = 1"""},
+)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerostat.functions.delays import count_where
 from aerostat.functions.times import arrival_day, flight_date, minute_of_day
-from aerostat.operators.graph import breadth_first_hops, connected_components, earliest_arrivals, pagerank
+from aerostat.operators.graph import breadth_first_hops, connected_components, core_depths, earliest_arrivals, pagerank
 from aerostat.operators.ranking import top_k
 from aerostat.plans.common import load_current_flights
 from aerostat.session import checkpointed
@@ -93,3 +93,18 @@ def earliest_arrival_connections(spark: SparkSession, folder: str) -> DataFrame:
     reached = earliest_arrivals(legs.select("day", name.alias("node")).distinct(), legs, CHANGE_MINUTES)
     return reached.select(F.col("day").alias("flight_date"), F.col("node").alias("airport"), name.alias("hub"),
                           F.col("arrives").alias("arrival_minute"), F.col("legs").cast("int").alias("legs"))
+
+
+def core_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each airport lies in the core of the regularly flown network, and how many neighbours it has there.
+
+    Two airports are neighbours if the flights between them, in both directions, are at least the mean of all
+    such pairs.  An airport without neighbours has depth 0.
+    """
+    routes = _routes(spark, folder)
+    pairs = routes.where("src <> dst").groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(F.sum("flights").alias("flights"))
+    total, number = pairs.agg(F.sum("flights"), F.count(F.lit(1))).first()
+    regular = pairs.where(F.col("flights") * number >= F.lit(total))
+    found = _nodes(routes).join(core_depths(regular), "node", "left")
+    return found.select(F.col("node").alias("airport"), F.coalesce("neighbours", F.lit(0)).cast("long").alias("neighbours"),
+                        F.coalesce("depth", F.lit(0)).cast("int").alias("depth"))

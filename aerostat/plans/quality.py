@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from aerostat.sources.sinks import writes_table
 from aerostat.functions.delays import count_where
 from aerostat.functions.numbers import SIGNED_INT_PATTERN, parse_int
-from aerostat.functions.times import flight_date
+from aerostat.functions.times import flight_date, utc_date
 from aerostat.schemas import (
     FLIGHT_FIELDS,
     FLIGHT_META_FIELDS,
     FLIGHT_MISSING,
     FLIGHT_NUMERIC_FIELDS,
+    TYPED_FLIGHT_DDL,
 )
 from aerostat.session import new_folder
 from aerostat.sources.airports import airport_cities
@@ -39,10 +40,17 @@ from aerostat.streaming.incremental import merge_new_files
 FLIGHT_TABLE_PARTITIONS = ["year", "month"]
 
 
-@writes_table("year", "month")
-def ingest_flight_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed flight table: one row per valid data line, repeats kept."""
-    return typed_flights(flight_records(spark, folder))
+def ingest_flight_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The typed flight table: one row per valid data line, repeats kept.
+
+    Writes it to ``flights`` in the new folder ``output`` and the lines that fail validation,
+    with their reason, to ``quarantine`` beside it; without ``output`` a folder is made beside
+    the checkpoints.  Returns the typed table as read back.
+    """
+    path = output or new_folder(spark, "tables/ingest_flight_records")
+    write_flight_ingest(flight_records(spark, folder), f"{path}/flights", f"{path}/quarantine")
+    typed = spark.read.schema(TYPED_FLIGHT_DDL).parquet(f"{path}/flights")
+    return typed.select(*FLIGHT_FIELDS, *FLIGHT_META_FIELDS)
 
 
 @writes_table()
@@ -91,12 +99,6 @@ def dedupe_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _utc_date(ts: str) -> F.Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    micros_per_day = 86_400_000_000
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / micros_per_day).cast("int"))
-
-
 def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file: its lines, how many are dated before the month it
     covers (the month before it arrived) and the largest lag in days."""
@@ -105,7 +107,7 @@ def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
         parse_int("year").alias("y"), parse_int("month").alias("m"),
         parse_int("day_of_month").alias("d"),
     ).where(F.col("y").isNotNull() & F.col("m").isNotNull() & F.col("d").isNotNull())
-    received = _utc_date("received_at")
+    received = utc_date("received_at")
     covered = (F.year(received) * 12 + F.month(received) - 1) - 1
     month_index = F.col("y").cast("bigint") * 12 + F.col("m") - 1
     return (

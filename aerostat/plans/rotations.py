@@ -127,3 +127,30 @@ def delay_root_legs(spark: SparkSession, folder: str) -> DataFrame:
 def peak_aircraft_on_ground(spark: SparkSession, folder: str) -> DataFrame:
     """The most aircraft on the ground at once, per airport and day, for planning stands."""
     return most_at_once(ground_stays(load_current_flights(spark, folder)))
+
+
+def repeated_rotations(flights: DataFrame, least_days: int = 2) -> DataFrame:
+    """Sequences of airports that aircraft fly in consecutive legs on at least ``least_days`` aircraft days.
+
+    Each leg starts where the one before ended.  A sequence can only be common if its beginning is, so each round
+    extends the flown sequences that are still common by one leg; the work follows what repeats, and no aircraft's
+    day is gathered in one row.  Returns ``airports``, ``legs`` and ``aircraft_days``.
+    """
+    day = ["tail_num", "flight_date"]
+    legs = checkpointed(aircraft_legs(flights.where("diverted = 0")).select(*day, "place", "origin", "dest"))
+    flown, found, number = legs.select(*day, "place", F.array("origin", "dest").alias("airports")), None, 1
+    while True:
+        number += 1
+        longer = flown.withColumn("place", F.col("place") + 1).join(legs, [*day, "place"]).where(F.element_at("airports", -1) == F.col("origin"))
+        longer = checkpointed(longer.select(*day, "place", F.concat("airports", F.array("dest")).alias("airports")))
+        common = longer.groupBy("airports").agg(F.count_distinct(*day).alias("aircraft_days")).where(F.col("aircraft_days") >= least_days)
+        common = checkpointed(common.select("airports", F.lit(number).alias("legs"), "aircraft_days"))
+        found = common if found is None else found.unionByName(common)
+        if common.isEmpty():
+            return found
+        flown = longer.join(common.select("airports"), "airports", "left_semi")
+
+
+def common_rotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of airports that aircraft fly again and again within one day."""
+    return repeated_rotations(load_current_flights(spark, folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostat.functions.delays import count_where, share
@@ -104,3 +104,18 @@ def arrival_delay_histogram(spark: SparkSession, folder: str, width: int = 15) -
     bin_start = (F.floor(F.col("arr_delay") / width) * width).cast("int")
     return f.groupBy(bin_start.alias("bin_start")).agg(F.count(F.lit(1)).alias("flights"))
 
+
+
+def route_schedule_padding(spark: SparkSession, folder: str) -> DataFrame:
+    """Per directed route and year, scheduled against actual elapsed minutes, and how each moved since the year before.
+
+    Positive padding means that the schedule allows more time than flights use.
+    """
+    f = load_current_flights(spark, folder).where("year is not null and crs_elapsed_time is not null and actual_elapsed_time is not null")
+    padding = F.col("crs_elapsed_time").cast("long") - F.col("actual_elapsed_time")
+    years = f.groupBy("origin", "dest", "year").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("crs_elapsed_time").alias("mean_scheduled"),
+        F.avg("actual_elapsed_time").alias("mean_actual"), F.avg(padding).alias("mean_padding"))
+    year_before = Window.partitionBy("origin", "dest").orderBy(F.col("year").cast("long")).rangeBetween(-1, -1)
+    change = lambda mean: F.col(mean) - F.first(mean).over(year_before)
+    return years.select("*", change("mean_scheduled").alias("scheduled_change"), change("mean_actual").alias("actual_change"))

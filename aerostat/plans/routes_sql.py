@@ -75,3 +75,17 @@ FROM flights WHERE arr_delay IS NOT NULL GROUP BY 1
 """,
     "flights",
 )
+
+ROUTE_SCHEDULE_PADDING_SQL = with_views(
+    """
+SELECT y.origin, y.dest, y.year, y.flights, y.mean_scheduled, y.mean_actual, y.mean_padding,
+       y.mean_scheduled - b.mean_scheduled AS scheduled_change, y.mean_actual - b.mean_actual AS actual_change
+FROM years y LEFT JOIN years b ON b.origin = y.origin AND b.dest = y.dest AND b.year = y.year - 1
+""",
+    "flights",
+    ctes={"years": """
+  SELECT origin, dest, year, count(*) AS flights, avg(crs_elapsed_time) AS mean_scheduled,
+         avg(actual_elapsed_time) AS mean_actual, avg(crs_elapsed_time - actual_elapsed_time) AS mean_padding
+  FROM flights WHERE year IS NOT NULL AND crs_elapsed_time IS NOT NULL AND actual_elapsed_time IS NOT NULL
+  GROUP BY origin, dest, year"""},
+)

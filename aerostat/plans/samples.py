@@ -9,6 +9,8 @@ is retried after losing an executor picks exactly the same flights.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from aerostat.functions.times import flight_date
 from aerostat.plans.aircraft import real_tail
 from aerostat.plans.common import load_current_flights
 from aerostat.schemas import FLIGHT_IDENTITY
+from aerostat.session import new_folder
+from aerostat.sources.sinks import write_table
 
 # Relative standard deviation asked of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -103,3 +107,34 @@ def approx_daily_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("flights"),
         F.countDistinct("origin", "dest").cast("double").alias("approx_routes"),
     )
+
+
+TAIL_SKETCH_BITS = 14  # a standard error below 1%; sketches of few aircraft stay small and nearly exact
+
+
+def daily_tail_sketches(flights: DataFrame) -> DataFrame:
+    """A sketch of the distinct aircraft each carrier flew on each date: ``carrier``, ``flight_date`` and ``tails``."""
+    flown = flights.where(real_tail() & (F.col("cancelled") == 0)).withColumn("flight_date", flight_date("year", "month", "day_of_month"))
+    return flown.where("flight_date is not null").groupBy(F.col("unique_carrier").alias("carrier"), "flight_date").agg(
+        F.hll_sketch_agg("tail_num", TAIL_SKETCH_BITS).alias("tails"))
+
+
+def aircraft_seen_between(sketches: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """Approximate distinct aircraft per carrier from ``first`` to ``last``, both included, from stored daily sketches."""
+    span = sketches.where(F.col("flight_date").between(F.lit(first), F.lit(last)))
+    return span.groupBy("carrier").agg(F.hll_sketch_estimate(F.hll_union_agg("tails")).cast("double").alias("approx_tails"))
+
+
+def aircraft_seen_in_period(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Approximate distinct aircraft each carrier flew in the twelve months up to each month.
+
+    Stores the daily sketches in the new folder ``output`` (without it, beside the checkpoints) and answers
+    from them; ``aircraft_seen_between`` answers any other span of days from the same folder.
+    """
+    path = output or new_folder(spark, "tables/daily_tail_sketches")
+    write_table(daily_tail_sketches(load_current_flights(spark, folder)), path)
+    months = spark.read.parquet(path).groupBy("carrier", F.trunc("flight_date", "month").alias("flown")).agg(F.hll_union_agg("tails").alias("tails"))
+    shown = F.transform(F.sequence(F.lit(0), F.lit(11)), lambda later: F.add_months("flown", later))
+    periods = months.select("*", F.explode(shown).alias("month")).groupBy("carrier", "month").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("tails")).cast("double").alias("approx_tails"), F.max("flown").alias("last_flown"))
+    return periods.where("last_flown = month").select("carrier", F.year("month").alias("year"), F.month("month").alias("month"), "approx_tails")
