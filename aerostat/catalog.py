@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostat.plans import aircraft, airports, carriers, models, network, quality, routes
-from aerostat.plans import rotations, samples, sequences, time_slots
+from aerostat.plans import rotations, samples, sequences, time_slots, weather
 
 _MODULES = [time_slots, airports, carriers, aircraft, routes, quality, sequences, rotations, samples,
-            network, models]
+            network, weather, models]
 
 
 def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

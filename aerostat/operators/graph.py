@@ -80,8 +80,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its undirected component.
 
     Labels spread along edges in both directions, each node keeping the
-    smallest label it has seen, until no label changes.  Returns ``node``
-    and ``component``.
+    smallest label it has seen, until no label changes.  A node also takes over
+    the label of the node that its own label names, so that labels cross long
+    chains in few rounds.  Returns ``node`` and ``component``.
     """
     links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
                                                            F.col("src").alias("dst")))
@@ -93,10 +94,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("component").alias("_offer"))
         )
-        updated = labels.join(offers, "node", "left").select(
-            "node",
-            F.least("component", F.coalesce("_offer", "component")).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_changed"),
+        offered = labels.join(offers, "node", "left").select(
+            "node", F.col("component").alias("_previous"), F.least("component", "_offer").alias("component")
+        )
+        further = labels.select(F.col("node").alias("component"), F.col("component").alias("_further"))
+        updated = offered.join(further, "component").select(
+            "node", F.col("_further").alias("component"), (F.col("_further") < F.col("_previous")).alias("_changed")
         )
         updated = checkpointed(updated)
         changed = updated.where(F.col("_changed")).limit(1).count()

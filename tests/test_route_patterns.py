@@ -110,12 +110,15 @@ def test_sketches_count_aircraft_of_any_span(spark, current, scratch):
     for r in rows:
         if r.cancelled == 0 and r.tail_num not in (None, "", "0") and (day := flight_day(r)):
             seen[r.unique_carrier, day].add(r.tail_num)
+    by_month = defaultdict(set)
+    for (carrier, day), tails in seen.items():
+        by_month[carrier, day.year * 12 + day.month] |= tails
     near = lambda found, exact: abs(found - exact) <= max(1, 0.05 * exact)
     found = aircraft_seen_in_period(spark, folder, output=f"{scratch}/sketches").collect()
     assert {(r.carrier, r.year, r.month) for r in found} == {(carrier, day.year, day.month) for carrier, day in seen}
     for r in found:
         month = r.year * 12 + r.month
-        exact = set().union(*(tails for (carrier, day), tails in seen.items() if carrier == r.carrier and month - 12 < day.year * 12 + day.month <= month))
+        exact = set().union(*(by_month.get((r.carrier, month - back), set()) for back in range(12)))
         assert near(r.approx_tails, len(exact))
     first, last = date(2004, 2, 10), date(2005, 9, 3)
     for r in aircraft_seen_between(spark.read.parquet(f"{scratch}/sketches"), first, last).collect():
