@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostat.plans import aircraft, airports, carriers, models, network, quality, routes
-from aerostat.plans import rotations, samples, sequences, time_slots, weather
+from aerostat.plans import aircraft, airports, carriers, effects, forecast, models, network, quality, routes
+from aerostat.plans import rotations, samples, sequences, similarity, time_slots, weather
 
 _MODULES = [time_slots, airports, carriers, aircraft, routes, quality, sequences, rotations, samples,
-            network, weather, models]
+            network, weather, effects, similarity, forecast, models]
 
 
 def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
