@@ -1,15 +1,17 @@
 """Web pages as deduplicated WARC archives.
 
 Of pages with the same payload, one is written in full; the others become revisit
-records that refer to it.  Records are written by Spark's text writer, whose line end
-is the blank line that closes a record, and read back by their stated lengths.
+records that refer to it.  Only headers are grouped by payload, so copies of one page
+never meet in one task.  Records are written by Spark's text writer, whose line end
+is the blank line that closes a record, and read back by their stated lengths.  Archives
+are not compressed, so that any tool can read one record by its offset.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -23,7 +25,8 @@ from aerostat.llm.components import saved
 from aerostat.session import checkpoint_dir
 
 LEAST_SHARED_BYTES = 1000
-RECORDS_PER_FILE = 2_000  # readers hold a file compressed, so its size must stay moderate
+FILE_BYTES = 64 * 2**20  # of payload in an archive on average; a reader holds one archive in memory
+MOST_TASKS = 20_000  # that write archives; beyond it, each writes several
 RECORD_END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
@@ -47,18 +50,24 @@ def _lines(*fields: tuple[str, Column]) -> Column:
     return F.concat(*(F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit("")) for name, value in fields))
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_SHARED_BYTES) -> None:
-    """Write a record for every row of ``pages`` into gzipped WARC files in the new folder ``path``.
+def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_SHARED_BYTES, file_bytes: int = FILE_BYTES) -> None:
+    """Write a record for every row of ``pages`` into WARC files of about ``file_bytes`` in the new folder ``path``.
 
     Reads ``page_id``, ``url`` and ``html``; a null html is an empty payload.  Payloads of at
     least ``least_bytes`` are stored once.  Rows that repeat the page_id of the stored record
     are stored as well.
     """
-    originals = resolve_revisits(payload_headers(pages), least_bytes)
+    headers = saved(payload_headers(pages))
+    copies = headers.join(resolve_revisits(headers, least_bytes), "payload_digest").where(~F.col("original").eqNullSafe(F.col("page_id")))
+    page = F.concat_ws(" ", "page_id", "payload_digest").alias("page")  # a page without an id has its digest alone
+    copies = copies.where("original is not null").select(page, "original").distinct()
+    files = max(1, math.ceil((headers.agg(F.sum("payload_bytes")).first()[0] or 0) / file_bytes))
+    tasks = min(files, MOST_TASKS)
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"),
-                        F.sha1(payload).alias("payload_digest")).join(originals, "payload_digest", "left")
-    revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
+                        F.sha1(payload).alias("payload_digest")).select("*", page)
+    rows = rows.repartition(tasks, "page").join(copies.repartition(tasks, "page"), "page", "left")
+    revisit = F.col("original").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("payload"), F.lit("\r\n\r\n"))
     rows = rows.select("*", revisit.alias("revisit"), F.when(revisit, http).otherwise(F.concat(http, "payload")).alias("block"))
@@ -75,8 +84,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_SHARED_
         ("Content-Length", F.octet_length("block").cast("string")),
     )
     record = F.concat(F.lit("WARC/1.1\r\n"), header, F.lit("\r\n"), F.col("block"))
-    rows.select(record.alias("value")).write.options(
-        lineSep=RECORD_END, compression="gzip", maxRecordsPerFile=RECORDS_PER_FILE).text(path)
+    volume = F.pmod(F.xxhash64("page"), F.lit(math.ceil(files / tasks))).alias("volume")
+    rows.select(record.alias("value"), volume).write.partitionBy("volume").option("lineSep", RECORD_END).text(path)
 
 
 def _header_lines(archive: BinaryIO) -> list[str]:
@@ -111,7 +120,7 @@ def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for content in frame["content"]:
             rows = []
-            for header, http, payload in parse_records(gzip.open(io.BytesIO(content))):
+            for header, http, payload in parse_records(io.BytesIO(content)):
                 full = header["WARC-Type"] == "response"
                 digest = hashlib.sha1(payload).hexdigest() if full else header["WARC-Payload-Digest"].removeprefix("sha1:")
                 size = len(payload) if full else int(http["Content-Length"])
@@ -122,7 +131,7 @@ def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """A row per record of the archives in ``path``; the digests of full payloads are computed anew."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("content").mapInPandas(_read, RECORD)
 
 

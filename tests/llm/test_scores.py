@@ -1,6 +1,5 @@
 """Classifiers on held-out rows, token counts against the vocabulary's library, and archives."""
 
-import gzip
 import hashlib
 import io
 import os
@@ -169,13 +168,29 @@ def test_archives_read_back_and_share_payloads(spark, tmp_path):
     expected = [(i, "response" if i == 9 or h != long else "revisit", 9 if h == long and i != 9 else None, len((h or "").encode()),
                  hashlib.sha1((h or "").encode()).hexdigest()) for i, _, h in rows]
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
-    files = [gzip.decompress(p.read_bytes()) for p in (tmp_path / "out").glob("*.gz")]
+    files = [part.read_bytes() for part in (tmp_path / "out").glob("*/part-*")]
     assert sum(len(list(warc.parse_records(io.BytesIO(f)))) for f in files) == len(rows)
     for cut in (1, 5, 700):  # deliberately damaged: an archive that was not written to its end
         with pytest.raises(ValueError):
             list(warc.parse_records(io.BytesIO(max(files, key=len)[:-cut])))
 
 
+def test_archives_are_cut_by_bytes_and_read_by_offset(spark, tmp_path, monkeypatch):
+    """Pages made up for the test: many copies of one text, and large pages of their own."""
+    monkeypatch.setattr(warc, "MOST_TASKS", 3)
+    rows = [(n, "u", "copy " * 1000) for n in range(200)] + [(1000 + n, "u", f"{n} " * 20_000) for n in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "out"), file_bytes=400_000)
+    files = [part.read_bytes() for part in (tmp_path / "out").glob("*/part-*")]
+    assert len(files) >= 6 and max(map(len, files)) < 1_600_000
+    assert warc.read_archives(spark, str(tmp_path / "out")).where("record_type = 'revisit' and refers_to = 199").count() == 199
+    archive = io.BytesIO(max(files, key=len))
+    offset = archive.getvalue().index(b"WARC/1.1", 100)
+    archive.seek(offset)
+    header, _, payload = next(warc.parse_records(archive))
+    assert header["WARC-Payload-Digest"] == f"sha1:{hashlib.sha1(payload).hexdigest()}"
+
+
 def test_a_page_with_two_texts_keeps_both(spark, tmp_path):
     """Pages made up for the test: page 9 holds the shared text and another one."""
     shared, other = "a" * 2000, "b" * 3000
