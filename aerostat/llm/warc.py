@@ -26,7 +26,6 @@ from aerostat.session import checkpoint_dir
 
 LEAST_SHARED_BYTES = 1000
 FILE_BYTES = 64 * 2**20  # of payload in an archive on average; a reader holds one archive in memory
-MOST_TASKS = 20_000  # that write archives; beyond it, each writes several
 RECORD_END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
@@ -61,12 +60,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_SHARED_
     copies = headers.join(resolve_revisits(headers, least_bytes), "payload_digest").where(~F.col("original").eqNullSafe(F.col("page_id")))
     page = F.concat_ws(" ", "page_id", "payload_digest").alias("page")  # a page without an id has its digest alone
     copies = copies.where("original is not null").select(page, "original").distinct()
-    files = max(1, math.ceil((headers.agg(F.sum("payload_bytes")).first()[0] or 0) / file_bytes))
-    tasks = min(files, MOST_TASKS)
+    # Spark joins small shuffle partitions; those that would exceed the size of an archive are cut into volumes.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    volumes = math.ceil((headers.agg(F.sum("payload_bytes")).first()[0] or 0) / file_bytes / tasks)
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"),
                         F.sha1(payload).alias("payload_digest")).select("*", page)
-    rows = rows.repartition(tasks, "page").join(copies.repartition(tasks, "page"), "page", "left")
+    rows = rows.join(copies.hint("merge"), "page", "left")
     revisit = F.col("original").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("payload"), F.lit("\r\n\r\n"))
@@ -84,8 +84,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_SHARED_
         ("Content-Length", F.octet_length("block").cast("string")),
     )
     record = F.concat(F.lit("WARC/1.1\r\n"), header, F.lit("\r\n"), F.col("block"))
-    volume = F.pmod(F.xxhash64("page"), F.lit(math.ceil(files / tasks))).alias("volume")
-    rows.select(record.alias("value"), volume).write.partitionBy("volume").option("lineSep", RECORD_END).text(path)
+    volume = F.pmod(F.xxhash64("page"), F.lit(volumes)) if volumes > 1 else F.lit(0)
+    rows.select(record.alias("value"), volume.alias("volume")).write.partitionBy("volume").option("lineSep", RECORD_END).text(path)
 
 
 def _header_lines(archive: BinaryIO) -> list[str]:

@@ -175,14 +175,13 @@ def test_archives_read_back_and_share_payloads(spark, tmp_path):
             list(warc.parse_records(io.BytesIO(max(files, key=len)[:-cut])))
 
 
-def test_archives_are_cut_by_bytes_and_read_by_offset(spark, tmp_path, monkeypatch):
+def test_archives_are_cut_by_bytes_and_read_by_offset(spark, tmp_path):
     """Pages made up for the test: many copies of one text, and large pages of their own."""
-    monkeypatch.setattr(warc, "MOST_TASKS", 3)
     rows = [(n, "u", "copy " * 1000) for n in range(200)] + [(1000 + n, "u", f"{n} " * 20_000) for n in range(40)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    warc.write_archives(pages, str(tmp_path / "out"), file_bytes=400_000)
+    warc.write_archives(pages, str(tmp_path / "out"), file_bytes=100_000)
     files = [part.read_bytes() for part in (tmp_path / "out").glob("*/part-*")]
-    assert len(files) >= 6 and max(map(len, files)) < 1_600_000
+    assert len(files) >= 10 and max(map(len, files)) < 1_000_000
     assert warc.read_archives(spark, str(tmp_path / "out")).where("record_type = 'revisit' and refers_to = 199").count() == 199
     archive = io.BytesIO(max(files, key=len))
     offset = archive.getvalue().index(b"WARC/1.1", 100)
