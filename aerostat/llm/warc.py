@@ -60,13 +60,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_SHARED_
     copies = headers.join(resolve_revisits(headers, least_bytes), "payload_digest").where(~F.col("original").eqNullSafe(F.col("page_id")))
     page = F.concat_ws(" ", "page_id", "payload_digest").alias("page")  # a page without an id has its digest alone
     copies = copies.where("original is not null").select(page, "original").distinct()
-    # Spark joins small shuffle partitions; those that would exceed the size of an archive are cut into volumes.
+    # One archive for each shuffle partition, cut into volumes where those are larger.  Partitions are set
+    # explicitly, since Spark would otherwise join them by their compressed size.
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     volumes = math.ceil((headers.agg(F.sum("payload_bytes")).first()[0] or 0) / file_bytes / tasks)
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"),
                         F.sha1(payload).alias("payload_digest")).select("*", page)
-    rows = rows.join(copies.hint("merge"), "page", "left")
+    rows = rows.repartition(tasks, "page").join(copies.repartition(tasks, "page").hint("merge"), "page", "left")
     revisit = F.col("original").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("payload"), F.lit("\r\n\r\n"))
