@@ -55,7 +55,8 @@ def format_chats(conversations: DataFrame) -> DataFrame:
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text``.  Turns follow their number (those
     without one first), then role and text; repeated rows are repeated turns.  Null texts
-    and roles count as empty.  Rows without a conv_id form one conversation.
+    and roles count as empty.  Nothing tells which rows without a conv_id belong together, so
+    each is a conversation of its own.
     """
     empty = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     turns = conversations.select("conv_id", "turn", empty("role"), empty("text"))
@@ -64,7 +65,8 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     comes_back = parse_turn(plain).eqNullSafe(source)
     kept = F.when(comes_back, plain).otherwise(F.concat(_opening(F.col("role")), escape(F.col("text"))))
     turns = turns.select("conv_id", F.struct("turn", "role", "text", kept.alias("piece")).alias("one"))
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("one")).alias("all"))
+    ordered = turns.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list("one")).alias("all"))
+    ordered = ordered.union(turns.where("conv_id is null").select("conv_id", F.array("one")))
     return ordered.select("conv_id", F.size("all").cast("long").alias("n_turns"),
                           F.concat(F.array_join("all.piece", END), F.lit(END)).alias("formatted"))
 

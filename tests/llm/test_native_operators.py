@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from brute_force import NOT_SPACE, overlap, pairs, targets
+from pyspark.sql import functions as F
 from support import data_folder
 
 from aerostat.llm.chat import chat_digests, format_chats, parse_chat
@@ -86,3 +87,10 @@ def test_chats_come_back_as_they_were(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
         assert r.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
     assert format_chats(table.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_stand_alone(spark):
+    table = spark.createDataFrame([(None, 1, "user", "a"), (None, 1, "user", "a"), (None, 2, "user", "b"), (4, 1, "user", "c")],
+                                  "conv_id long, turn long, role string, text string")  # made up for the test
+    found = format_chats(table).select("conv_id", "n_turns", parse_chat(F.col("formatted"))[0].text).collect()
+    assert sorted(map(str, map(tuple, found))) == ["(4, 1, 'c')", "(None, 1, 'a')", "(None, 1, 'a')", "(None, 1, 'b')"]
