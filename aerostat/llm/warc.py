@@ -66,9 +66,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_SHARED_
     volumes = math.ceil((headers.agg(F.sum("payload_bytes")).first()[0] or 0) / file_bytes / tasks)
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"),
-                        F.sha1(payload).alias("payload_digest")).select("*", page)
+                        F.sha1(payload).alias("payload_digest")).select("page_id", "url", "payload", page)
     rows = rows.repartition(tasks, "page").join(copies.repartition(tasks, "page").hint("merge"), "page", "left")
-    revisit = F.col("original").isNotNull()
+    revisit, digest = F.col("original").isNotNull(), F.substring_index("page", " ", -1)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("payload"), F.lit("\r\n\r\n"))
     rows = rows.select("*", revisit.alias("revisit"), F.when(revisit, http).otherwise(F.concat(http, "payload")).alias("block"))
@@ -78,7 +78,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_SHARED_
         ("WARC-Record-ID", F.coalesce(name("page_id"), F.lit("<urn:page:>"))),
         ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")),
-        ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
+        ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), digest)),
         ("WARC-Refers-To", F.when(F.col("revisit"), name("original"))),
         ("WARC-Profile", F.when(F.col("revisit"), PROFILE)),
         ("Content-Type", F.lit("application/http; msgtype=response")),
