@@ -17,6 +17,7 @@ from aerostat.functions.numbers import SIGNED_INT_PATTERN, parse_int
 from aerostat.functions.times import flight_date, utc_date
 from aerostat.schemas import (
     FLIGHT_FIELDS,
+    FLIGHT_IDENTITY,
     FLIGHT_META_FIELDS,
     FLIGHT_MISSING,
     FLIGHT_NUMERIC_FIELDS,
@@ -93,10 +94,14 @@ def write_flight_ingest(raw: DataFrame, table_path: str, quarantine_path: str,
 
 def dedupe_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct delivered line (all 31 columns as exact text,
-    NULL equal to NULL) with ``copies``, the number of times it occurs."""
+    NULL equal to NULL) with ``copies``, the number of times it occurs.
+
+    Copies are brought together before they are counted: few lines are repeated, so
+    counting where they are read would only fill memory with lines that all move on.
+    """
     lines = data_lines(flight_records(spark, folder))
     cols = FLIGHT_FIELDS + FLIGHT_META_FIELDS
-    return lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return lines.repartition(*FLIGHT_IDENTITY).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
