@@ -171,11 +171,11 @@ def duplicate_flight_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Flight identities found on two or more valid lines: how many lines
     and files, and whether the lines differ in any field.
 
-    ``differs`` compares the smallest and largest line as a struct of the 29
-    raw fields, which is exact and needs no per-group collection.
+    ``differs`` compares the smallest and largest 64-bit digest of the 29 raw
+    fields, so that whole lines are not moved.  Only lines of one flight are compared.
     """
     valid = valid_lines(flight_records(spark, folder))
-    line = F.struct(*FLIGHT_FIELDS)
+    line = F.xxhash64(*FLIGHT_FIELDS)  # a valid line misses no field
     keyed = valid.select(
         parse_int("year").alias("year"), parse_int("month").alias("month"),
         parse_int("day_of_month").alias("day_of_month"), "unique_carrier",

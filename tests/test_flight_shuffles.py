@@ -23,3 +23,10 @@ def test_copies_are_counted_after_one_shuffle(spark, scratch):
     assert sorted(r.copies for r in counted.collect()) == [1, 1, 2]
     plan = _plan(quality.dedupe_flight_lines(spark, scratch))
     assert plan.count("Exchange") == 1 and plan.index("Aggregate") < plan.index("Exchange") and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_repeated_flights_are_compared_by_digest(spark, scratch):
+    found = quality.duplicate_flight_keys(spark, _land(spark, scratch))
+    assert [(r.lines, r.files, r.differs) for r in found.collect()] == [(3, 2, True)]
+    moved = re.findall(r"min\(_line#\d+L\)", _plan(quality.duplicate_flight_keys(spark, scratch)))
+    assert moved  # a long, not a struct of all fields
