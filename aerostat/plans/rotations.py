@@ -14,7 +14,7 @@ from aerostat.functions.times import DAY_MINUTES, arrival_day, epoch_day, flight
 from aerostat.plans.aircraft import real_tail
 from aerostat.plans.common import load_current_flights
 from aerostat.plans.sequences import LATE_MINUTES
-from aerostat.session import checkpointed
+from aerostat.session import checkpointed, saved
 
 IN_A_DAY = ("departs", "flight_num", "origin", "unique_carrier")
 
@@ -35,7 +35,7 @@ def with_previous_leg(legs: DataFrame, fields: dict[str, Column]) -> DataFrame:
     """Add ``previous``: the ``fields`` of the aircraft's leg directly before, on whatever day; null for its first leg."""
     own = F.struct(*(value.alias(name) for name, value in fields.items()))
     marked = legs.select("*", F.lag(own).over(_in_day()).alias("previous"), F.lead("place").over(_in_day()).isNull().alias("closes"))
-    marked = checkpointed(marked)
+    marked = saved(marked)
     by_tail = Window.partitionBy("tail_num").orderBy("flight_date", "place")
     first = marked.where("place = 1 or closes").withColumn("previous", F.lag(own).over(by_tail)).where("place = 1")
     return marked.where("place > 1").unionByName(first).drop("closes")
@@ -54,8 +54,8 @@ def delay_roots(flights: DataFrame) -> DataFrame:
         (F.col("dep_delay") >= LATE_MINUTES) & (before["arr_delay"] >= LATE_MINUTES) & (before["dest"] == F.col("origin"))
         & (F.date_diff("flight_date", before["flight_date"]) <= 1)
     )
-    legs = checkpointed(legs.select("tail_num", "flight_date", "place", "unique_carrier", "flight_num", "origin", "dep_delay",
-                                    F.coalesce(caused, F.lit(False)).alias("caused")))
+    legs = saved(legs.select("tail_num", "flight_date", "place", "unique_carrier", "flight_num", "origin", "dep_delay",
+                             F.coalesce(caused, F.lit(False)).alias("caused")))
 
     # Of each day, the last leg without a cause; a day without one hands on what it was given.
     root = F.struct("place", "flight_date", "flight_num", "origin")

@@ -30,3 +30,9 @@ def test_repeated_flights_are_compared_by_digest(spark, scratch):
     assert [(r.lines, r.files, r.differs) for r in found.collect()] == [(3, 2, True)]
     moved = re.findall(r"min\(_line#\d+L\)", _plan(quality.duplicate_flight_keys(spark, scratch)))
     assert moved  # a long, not a struct of all fields
+
+
+def test_saved_rows_come_back_by_column(spark):
+    rows = saved(spark.range(3).select("id", F.struct((F.col("id") * 2).alias("twice")).alias("s"), F.lit(None).cast("date").alias("day")))
+    assert sorted(tuple(r) for r in rows.select("id", "s.twice", "day").collect()) == [(0, 0, None), (1, 2, None), (2, 4, None)]
+    assert "FileScan parquet [id" in _plan(rows.select("id")) and "twice" not in _plan(rows.select("id"))
