@@ -15,7 +15,7 @@ from aerostat.functions.times import arrival_day, flight_date, minute_of_day
 from aerostat.operators.graph import breadth_first_hops, connected_components, core_depths, earliest_arrivals, pagerank
 from aerostat.operators.ranking import top_k
 from aerostat.plans.common import load_current_flights
-from aerostat.session import checkpointed
+from aerostat.session import checkpointed, saved
 
 
 def _routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def earliest_arrival_connections(spark: SparkSession, folder: str) -> DataFrame:
     """
     flights = load_current_flights(spark, folder)
     hub = checkpointed(_hub(flights.groupBy(F.col("origin").alias("src")).agg(F.count(F.lit(1)).alias("flights")))).first()
-    legs = checkpointed(same_day_legs(flights))
+    legs = saved(same_day_legs(flights))
     name = F.lit(hub["src"] if hub else None).cast("string")
     reached = earliest_arrivals(legs.select("day", name.alias("node")).distinct(), legs, CHANGE_MINUTES)
     return reached.select(F.col("day").alias("flight_date"), F.col("node").alias("airport"), name.alias("hub"),
