@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterator
-from typing import TypeVar
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Model = TypeVar("Model")
 ROWS_PER_LABEL = 4000  # to learn each value of a label from, about 16 MB of text; all other work covers every row
 
 
@@ -40,22 +35,6 @@ def training_sample(docs: DataFrame, label: str, folds: int, fold: int, rows: in
     return sampled(docs, label, folds, fold, rows).toPandas().sort_values("doc_id", ignore_index=True)
 
 
-def learned(sample: DataFrame, fit: Callable[[pd.DataFrame], Model]) -> Model:
-    """What ``fit`` makes of all rows of a bounded sample, in order of their ids.
-
-    One task works it out, so that neither the texts nor the work on them need memory of the driver.
-    """
-    none = pd.DataFrame({name: pd.Series(dtype=object) for name in sample.columns})
-
-    def in_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = list(frames)
-        if any(map(len, rows)):
-            yield pd.DataFrame({"model": [pickle.dumps(fit(pd.concat(rows).sort_values("doc_id", ignore_index=True)))]})
-
-    found = sample.repartition(1).mapInPandas(in_task, "model binary").collect()
-    return pickle.loads(found[0]["model"]) if found else fit(none)
-
-
 def odds_shift(sample: pd.DataFrame, label: str) -> float:
     """What to add to log odds learned from a sample, where a rare label is more frequent than among all texts."""
     picked = sample.groupby(label)["of_label"].agg(["first", "size"])

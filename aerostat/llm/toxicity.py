@@ -8,8 +8,9 @@ its words part, and the restored words are scored like all others.
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from unicodedata import category
 
@@ -18,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostat.llm.components import without_rows
-from aerostat.llm.samples import held_out, learned, odds_shift, sampled, with_label
+from aerostat.llm.components import saved, without_rows
+from aerostat.llm.samples import held_out
 from aerostat.llm.words import WordHasher, Words, batches, mix, sum_by_text
 
 FOLDS, FOLD = 4, 2
@@ -28,6 +29,16 @@ PREFIX_BYTES = (4, 5)  # words of one family share their beginning
 PRIOR_CONTEXTS = 4.0  # a term needs more contexts than this to outweigh the base rate
 LEAST_CONTEXTS = 3
 DEVIATIONS = 1.5  # a term's share of toxic contexts counts at so many standard deviations less
+COUNT_ERROR = 0.08  # of a large number of contexts
+MOSTLY_TAKEN = 0.9
+HELD_KEYS = 8_000_000  # of neighbours, in the memory of a task
+LEAST_SHARE = 1e-6
+SHORTER = np.uint64(16)  # bits that terms leave out of their hashes
+LONGEST = 2**15 - 1
+ALL, WORD, TOXIC_WORD, TOTAL = 2, 3, 4, 5  # after the two halves, the kinds of rows that training counts
+QUARTERS = 4
+MAPS = [f"places_{n}" for n in range(QUARTERS)]
+EVIDENCE = ["strongest", "total", "density"]
 MAX_CACHED_CHARACTERS = 4_000_000
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
@@ -118,38 +129,150 @@ def is_disguised(word: str) -> bool:
     return not word.isalpha() and len(word) > 2 and any(map(str.isalpha, word)) or bool(REPEAT.search(word)) and any(map(str.isalpha, word))
 
 
+def _neighbours(words: Words, group: np.ndarray) -> np.ndarray:
+    """A number for each term of the words and the word before it, in which the same neighbours of a group agree.
+
+    From the highest bit on it holds the term (48 bits), the group of its text (2), a level that
+    each fourth neighbour passes (5), and one of 256 places (8).
+    """
+    before, of_word, keys = mix(np.roll(words.hashes, 1)), group[words.text_of_word()].astype(np.uint64) << np.uint64(13), []
+    before[words.firsts[:-1][words.firsts[:-1] < len(before)]] = 0
+    for term in _terms(words):
+        drawn = mix(term + before)
+        rest = drawn | np.uint64(1 << 31)
+        level = np.bitwise_count(~rest & (rest - np.uint64(1))).astype(np.uint64) >> np.uint64(1)  # half the zeros at the end
+        keys.append(term << np.uint64(15) | of_word | level << np.uint64(8) | drawn >> np.uint64(56))
+    return _distinct(np.concatenate(keys))
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.flatnonzero(np.diff(keys, prepend=~keys[:1]))]
+
+
+def _term_counts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For the terms of texts maps of their neighbours, 256 places in each row, and for words how often they occur.
+
+    Maps of one term from several tasks are joined by a bitwise or, so copied passages count once.
+    """
+    hasher = _hasher()
+    neighbours: list[np.ndarray] = []
+    words: list[np.ndarray] = []
+
+    def counted() -> pd.DataFrame:
+        keys = _distinct(np.concatenate([np.zeros(0, np.uint64), *neighbours]))
+        firsts = np.flatnonzero(np.diff(keys >> np.uint64(6), prepend=np.uint64(2**64 - 1)))
+        quarters, level = keys[firsts] >> np.uint64(6), keys[firsts] >> np.uint64(8)
+        row = np.cumsum(np.diff(level, prepend=np.uint64(2**64 - 1)) > 0) - 1
+        maps = np.zeros((row[-1] + 1 if len(row) else 0, QUARTERS), np.uint64)
+        if len(keys):
+            maps[row, quarters & np.uint64(3)] = np.bitwise_or.reduceat(np.uint64(1) << (keys & np.uint64(63)), firsts)
+        level = _distinct(level)
+        known, times = _summed(np.concatenate([np.zeros(0, np.uint64), *words]))
+        neighbours.clear()
+        words.clear()
+        columns = np.concatenate([maps.view(np.int64), np.stack([times, *[np.zeros_like(times)] * (QUARTERS - 1)], axis=1)])
+        return pd.DataFrame(columns, columns=MAPS).assign(
+            term=np.concatenate([level >> np.uint64(7), known >> np.uint64(15)]).astype(np.int64),
+            place=np.concatenate([(level & np.uint64(127)).astype(np.int32), -1 - (known & np.uint64(LONGEST)).astype(np.int32)]))
+
+    for frame in frames:
+        group = 2 * frame["half"].to_numpy(dtype=np.int64) + frame["toxic"].to_numpy(dtype=np.int64)
+        for first, texts in batches(list(frame["text"])):
+            hashed = hasher(texts)
+            neighbours.append(_neighbours(hashed, group[first : first + len(texts)]))
+            words.append(_word_keys(hashed))
+            if sum(map(len, neighbours)) > HELD_KEYS:
+                yield counted()
+    yield counted()
+
+
+def _number_of_neighbours(levels: np.ndarray, maps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms, each with a last bit for toxic texts, and how many neighbours their maps stand for.
+
+    Few are counted nearly one by one.  Of many, the levels whose places are mostly taken are left
+    out, and the count is multiplied by four for each, which is right within about ``COUNT_ERROR``.
+    """
+    level, places = (levels & np.uint64(31)).astype(np.int64), 64 * QUARTERS
+    taken = np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
+    terms, firsts = np.unique(levels >> np.uint64(5), return_index=True)
+    if not len(terms):
+        return terms, np.zeros(0)
+    left_out = np.maximum.reduceat(np.where(taken > MOSTLY_TAKEN * places, level + 1, 0), firsts)
+    found = -places * np.log1p(-np.minimum(taken, places - 0.5) / places)
+    found[level < np.repeat(left_out, np.diff(firsts, append=len(levels)))] = 0
+    return terms, np.rint(np.add.reduceat(found, firsts) * 4.0**left_out)
+
+
+def _weighed(frames: Iterable[pd.DataFrame], base: float) -> Iterator[pd.DataFrame]:
+    """From the rows of ``_term_counts`` in order of their terms: toxic terms, known words, and the number of all words."""
+    held = pd.DataFrame({name: [] for name in (*MAPS, "term", "place")}, dtype=np.int64)
+    for frame in itertools.chain(frames, [None]):
+        rows = held if frame is None else pd.concat([held, frame])
+        whole = len(rows) if frame is None else int(np.searchsorted(rows["term"], rows["term"].iloc[-1])) if len(rows) else 0
+        held, rows = rows.iloc[whole:], rows.iloc[:whole]
+        if not len(rows):
+            continue
+        term, place, maps = rows["term"].to_numpy(np.uint64), rows["place"].to_numpy(np.int64), rows[MAPS].to_numpy(np.int64)
+        is_word = place < 0
+        keys, maps, times = term[~is_word] << np.uint64(7) | place[~is_word].astype(np.uint64), maps[~is_word].view(np.uint64), maps[is_word, 0]
+        half = keys >> np.uint64(6) & np.uint64(1)
+        for part, chosen in ((0, half == 0), (1, half == 1), (ALL, half < 2)):
+            levels, joined = _joined(keys[chosen] & ~np.uint64(64), maps[chosen])
+            # The bit of the half is cleared, and the label moves next to the term.
+            terms, number = _number_of_neighbours((levels >> np.uint64(7)) << np.uint64(6) | levels & np.uint64(63), joined)
+            toxic, shares = _toxic_shares(terms, number, base)
+            yield pd.DataFrame({"part": part, "term": toxic.astype(np.int64), "value": shares, "length": 0})
+        words, times = _summed(term[is_word] << np.uint64(15) | (-1 - place[is_word]).astype(np.uint64), times)
+        yield pd.DataFrame({"part": [TOTAL], "term": [0], "value": [float(times.sum())], "length": [0]})
+        known, times = words[times >= LEAST_CONTEXTS], times[times >= LEAST_CONTEXTS]
+        short = known >> np.uint64(15)
+        yield pd.DataFrame({"part": np.where(np.isin(short, toxic), TOXIC_WORD, WORD), "term": short.astype(np.int64),
+                            "value": times.astype(np.float64), "length": (known & np.uint64(LONGEST)).astype(np.int64)})
+
+
+def _toxic_shares(terms: np.ndarray, number: np.ndarray, base: float) -> tuple[np.ndarray, np.ndarray]:
+    """Terms that are clearly more frequent in toxic texts, with the share of those among their neighbours."""
+    is_toxic = terms & np.uint64(1) > 0
+    toxic, bad = terms[is_toxic] >> np.uint64(1), number[is_toxic]
+    others, counts = np.append(terms[~is_toxic] >> np.uint64(1), np.uint64(2**63)), np.append(number[~is_toxic], 0)
+    at = np.searchsorted(others, toxic)
+    total = bad + np.where(others[at] == toxic, counts[at], 0) + PRIOR_CONTEXTS
+    shares = (bad + PRIOR_CONTEXTS * base) / total
+    spread = shares * (1 - shares)
+    shares = shares - DEVIATIONS * np.sqrt(spread / total + 2 * (COUNT_ERROR * spread) ** 2)
+    strong = (bad >= LEAST_CONTEXTS) & (shares > base)
+    return toxic[strong], shares[strong]
+
+
+def _joined(keys: np.ndarray, maps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, each with all bits of its rows."""
+    order = np.argsort(keys)
+    found, firsts = np.unique(keys[order], return_index=True)
+    return found, np.bitwise_or.reduceat(maps[order], firsts) if len(found) else maps
+
+
+def _summed(keys: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, each with the sum of its ``times``, or the number of its rows."""
+    if times is None:
+        return np.unique(keys, return_counts=True)
+    order = np.argsort(keys)
+    found, firsts = np.unique(keys[order], return_index=True)
+    return found, np.add.reduceat(times[order], firsts) if len(found) else times
+
+
 @dataclass
 class ToxicTerms:
-    """Hashes of terms and word beginnings with the share of toxic texts among their contexts."""
+    """Hashes of terms and word beginnings with the share of toxic texts among their neighbours."""
 
     terms: np.ndarray
     shares: np.ndarray
 
     @classmethod
-    def count(cls, hashed: list[Words], toxic: list[np.ndarray]) -> ToxicTerms:
-        """Count the distinct neighbours of each term, so that copied passages count once."""
-        base = float(np.concatenate([[False], *toxic]).mean())
-        kinds = [cls._count_kind(kind, hashed, toxic, base) for kind in range(1 + len(PREFIX_BYTES))]
-        terms, shares = (np.concatenate(x) for x in zip(*kinds, strict=True))
-        order = np.argsort(terms)
-        return cls(terms[order], shares[order])
-
-    @staticmethod
-    def _count_kind(kind: int, hashed: list[Words], toxic: list[np.ndarray], base: float) -> tuple[np.ndarray, np.ndarray]:
-        contexts: dict[bool, list[np.ndarray]] = {True: [np.zeros((2, 0), np.uint64)], False: [np.zeros((2, 0), np.uint64)]}
-        for words, of_text in zip(hashed, toxic, strict=True):
-            label, term = of_text[words.text_of_word()], _terms(words)[kind]
-            pairs = np.stack([term + mix(np.roll(words.hashes, 1)), term])
-            for is_toxic, held in contexts.items():
-                held.append(_distinct(pairs[:, label == is_toxic]))
-        both = {k: np.sort(_distinct(np.concatenate(held, axis=1))[1]) for k, held in contexts.items()}
-        terms, bad = np.unique(both[True], return_counts=True)
-        good = np.searchsorted(both[False], terms, side="right") - np.searchsorted(both[False], terms)
-        total = bad + good + PRIOR_CONTEXTS
-        shares = (bad + PRIOR_CONTEXTS * base) / total
-        shares -= DEVIATIONS * np.sqrt(shares * (1 - shares) / total)
-        strong = (bad >= LEAST_CONTEXTS) & (shares > base)
-        return terms[strong], shares[strong]
+    def of(cls, weighed: pd.DataFrame, part: int) -> ToxicTerms:
+        """Those learned from one half of the texts, or from all."""
+        rows = weighed[weighed["part"] == part].sort_values("term")
+        return cls(rows["term"].to_numpy(np.uint64), rows["value"].to_numpy(np.float64))
 
     def evidence(self, words: Words) -> np.ndarray:
         """For each text its strongest term, the sum over its words, and that sum by length."""
@@ -174,17 +297,22 @@ class Vocabulary:
 
     @classmethod
     def count(cls, hashed: list[Words]) -> Vocabulary:
-        words, first, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w.hashes for w in hashed)]), return_index=True, return_counts=True)
+        keys, times = _summed(np.concatenate([np.zeros(0, np.uint64), *map(_word_keys, hashed)]))
         often = times >= LEAST_CONTEXTS
-        lengths = np.concatenate([np.zeros(0, np.int64), *(w.ends - w.starts for w in hashed)])
-        return cls(words[often], np.log(times.sum() / times[often]), np.unique(lengths[first[often]]))
+        return cls.of(keys[often] >> np.uint64(15), (keys[often] & np.uint64(LONGEST)).astype(np.int64), times[often], times.sum())
+
+    @classmethod
+    def of(cls, words: np.ndarray, lengths: np.ndarray, times: np.ndarray, total: float) -> Vocabulary:
+        order = np.argsort(words)
+        return cls(words[order], np.log(total / times[order]), np.unique(lengths))
 
     def split(self, text: bytes, hasher: WordHasher) -> bytes:
         """Put spaces into ``text`` so that its words are the cheapest; what is unknown stays together."""
         begins, ends, prices = [np.arange(len(text))], [np.arange(len(text)) + 1], [np.full(len(text), UNKNOWN_PRICE)]
         for length, hashes in hasher.spans(text, self.lengths.tolist()):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            found = np.flatnonzero(self.words[at] == hashes)
+            short = hashes >> SHORTER
+            at = np.minimum(np.searchsorted(self.words, short), len(self.words) - 1)
+            found = np.flatnonzero(self.words[at] == short)
             begins.append(found)
             ends.append(found + length)
             prices.append(self.prices[at[found]])
@@ -212,41 +340,35 @@ class ToxicityModel:
     vocabulary: Vocabulary
 
     @classmethod
-    def fit(cls, texts: list[str], toxic: np.ndarray, letters: np.ndarray, shift: float = 0.0) -> ToxicityModel:
-        """The weights come from texts whose own words were left out of the counts; ``shift`` is added to the log odds."""
-        hasher = _hasher()
-        halves: list[tuple[list[Words], list[np.ndarray]]] = [([], []), ([], [])]
-        for k, (hashed, labels) in enumerate(halves):
-            for first, encoded in batches(texts[k::2]):
-                hashed.append(hasher(encoded))
-                labels.append(toxic[k::2][first : first + len(encoded)])
-        evidence, target = [np.zeros((0, 3))], [np.zeros(0)]
-        for (hashed, labels), others in zip(halves, reversed(halves), strict=True):
-            terms = ToxicTerms.count(*others)
-            evidence.extend(terms.evidence(words) for words in hashed)
-            target.extend(labels)
-        (a, x), (b, y) = halves
-        weights = _logistic(np.concatenate(evidence), np.concatenate(target))
-        weights[0] += shift
-        return cls(ToxicTerms.count(a + b, x + y), weights, letters, Vocabulary.count(a + b))
+    def fit(cls, texts: list[str], toxic: np.ndarray, letters: np.ndarray) -> ToxicityModel:
+        """Learn from texts at hand, as ``fit_toxicity`` does from tables."""
+        rows = pd.DataFrame({"text": texts, "half": np.arange(len(texts)) % 2, "toxic": toxic})
+        counts = pd.concat(_term_counts([rows])).sort_values("term")
+        weighed = pd.concat(_weighed([counts], float(np.mean(toxic))))
+        evidence = pd.concat(_evidence([rows], [ToxicTerms.of(weighed, half) for half in (0, 1)]))
+        return cls.of(weighed, evidence.assign(texts=1), letters)
+
+    @classmethod
+    def of(cls, weighed: pd.DataFrame, evidence: pd.DataFrame, letters: np.ndarray) -> ToxicityModel:
+        """Put together what was counted; ``evidence`` says how many ``texts`` have the same."""
+        words = weighed[weighed["part"].isin([WORD, TOXIC_WORD])]
+        vocabulary = Vocabulary.of(words["term"].to_numpy(np.uint64), words["length"].to_numpy(), words["value"].to_numpy(),
+                                   weighed.loc[weighed["part"] == TOTAL, "value"].sum())
+        weights = _logistic(*(evidence[names].to_numpy(np.float64) for names in (EVIDENCE, "toxic", "texts")))
+        return cls(ToxicTerms.of(weighed, ALL), weights, letters, vocabulary)
 
     def scores(self, words: Words) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.terms.evidence(words) @ self.weights[1:] + self.weights[0])))
 
 
-def _distinct(pairs: np.ndarray) -> np.ndarray:
-    """Columns with a first value of their own."""
-    return pairs[:, np.unique(pairs[0], return_index=True)[1]]
-
-
-def _logistic(inputs: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Weights, the constant first, of a logistic regression with a slight pull towards zero."""
+def _logistic(inputs: np.ndarray, target: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Weights, the constant first, of a logistic regression with a slight pull towards zero; rows count ``times``."""
     inputs = np.concatenate([np.ones((len(inputs), 1)), inputs], axis=1)
     weights, pull = np.zeros(inputs.shape[1]), np.diag([0.01, *[0.1] * (inputs.shape[1] - 1)])
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (chance - target) + pull @ weights
-        weights = weights - np.linalg.solve((inputs * (chance * (1 - chance))[:, None]).T @ inputs + pull, slope)
+        slope = inputs.T @ (times * (chance - target)) + pull @ weights
+        weights = weights - np.linalg.solve((inputs * (times * chance * (1 - chance))[:, None]).T @ inputs + pull, slope)
     return weights
 
 
@@ -255,8 +377,13 @@ def _hasher() -> WordHasher:
 
 
 def _terms(words: Words) -> list[np.ndarray]:
-    """Whole words and their beginnings; those of each kind have hashes of their own."""
-    return [words.hashes, *(mix(words.prefixes[n] + np.uint64(n)) for n in PREFIX_BYTES)]
+    """Whole words and their beginnings; those of each kind have hashes of their own, of 48 bits."""
+    return [kind >> SHORTER for kind in (words.hashes, *(mix(words.prefixes[n] + np.uint64(n)) for n in PREFIX_BYTES))]
+
+
+def _word_keys(words: Words) -> np.ndarray:
+    """The hash of each word, of 48 bits, followed by its length in bytes."""
+    return words.hashes >> SHORTER << np.uint64(15) | np.minimum(words.ends - words.starts, LONGEST).astype(np.uint64)
 
 
 class DisguisedTerms:
@@ -309,11 +436,42 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         lambda frames: _score(frames, shared.value), "doc_id long, text_key long, score double")
 
 
+def _evidence(frames: Iterable[pd.DataFrame], halves: list[ToxicTerms]) -> Iterator[pd.DataFrame]:
+    """What speaks for each text being toxic, by the terms of the half that it does not belong to."""
+    hasher = _hasher()
+    for frame in frames:
+        half = frame["half"].to_numpy()
+        for first, texts in batches(list(frame["text"])):
+            hashed, rows = hasher(texts), slice(first, first + len(texts))
+            found = np.where(half[rows, None] == 0, halves[1].evidence(hashed), halves[0].evidence(hashed))
+            yield pd.DataFrame(found, columns=EVIDENCE).assign(toxic=frame["toxic"].to_numpy()[rows])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn terms from a bounded sample of labelled rows outside the held-out fold, and letters from all."""
+    """Learn terms, known words and weights from all labelled rows outside the held-out fold, and letters from all texts.
+
+    Copies of a text are in the same half, so the weights come from texts whose own words were
+    left out of the counts.  Of a large table, known words are those that make up at least
+    ``LEAST_SHARE`` of its words, and toxic ones.  The labels, an id and a bit each, are sent to
+    every task, so that no text moves.
+    """
     letters = letter_model(docs)
-    return learned(sampled(with_label(docs, labels, "toxic"), "toxic", FOLDS, FOLD), lambda sample: ToxicityModel.fit(
-        list(sample["text"]), sample["toxic"].to_numpy(dtype=bool), letters, odds_shift(sample, "toxic")))
+    known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"), FOLDS, FOLD)).groupBy(F.col("doc_id").alias("labelled")).agg(
+        (F.max("toxic") != 0).alias("is_toxic"))
+    texts = docs.join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select(
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("is_toxic").alias("toxic"))
+    base = texts.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    texts = texts.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int"))
+    counts = texts.mapInPandas(_term_counts, ", ".join(f"{name} long" for name in MAPS) + ", term long, place int")
+    weighed = saved(counts.repartition("term").sortWithinPartitions("term").mapInPandas(
+        lambda frames: _weighed(frames, base), "part int, term long, value double, length long"))
+    total = weighed.where(F.col("part") == TOTAL).agg(F.sum("value")).first()[0] or 0.0
+    model = weighed.where((F.col("part") != WORD) | (F.col("value") >= LEAST_SHARE * total)).toPandas()
+    halves = docs.sparkSession.sparkContext.broadcast([ToxicTerms.of(model, part) for part in (0, 1)])
+    evidence = texts.mapInPandas(lambda frames: _evidence(frames, halves.value), ", ".join(f"{name} double" for name in EVIDENCE) + ", toxic boolean")
+    # Texts with nearly the same evidence are counted together, so that their number does not matter below.
+    alike = evidence.groupBy(*(F.round(name, 2).alias(name) for name in EVIDENCE), "toxic").agg(F.count("*").alias("texts"))
+    return ToxicityModel.of(model, alike.toPandas(), letters)
 
 
 def without_toxic_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:

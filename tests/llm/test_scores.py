@@ -4,6 +4,7 @@ import hashlib
 import io
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -122,6 +123,35 @@ def test_a_rare_label_is_learned_from_a_large_table(spark):
     assert np.isclose(odds_shift(sample, "lang"), np.log(counts["common"] / sample["of_label"].max()))
 
 
+def test_toxic_terms_are_learned_from_every_labelled_text(spark):
+    """The insults are made up for the test: each is in four of 9,000 toxic texts."""
+    learned_from = [i for i in range(36_000) if zlib.crc32(str(i).encode()) % 4 != 2]
+    name = lambda k: "".join(chr(97 + k // 26**i % 26) for i in range(3)) + "ombler"
+    insults = [name(k * 577) for k in range(30)]
+    texts = {i: f"{name(i % 9001)} went home" for i in learned_from}
+    toxic = [i for i in learned_from if i % 3 == 0]
+    for k, i in enumerate(toxic[:: len(toxic) // 120][:120]):
+        texts[i] = f"{name(k)} {insults[k % 30]}x here"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0) toxic"))
+    words = toxicity._hasher()([" ".join(f"{insult}x" for insult in insults).encode()])
+    assert np.isin(toxicity._terms(words)[0], model.terms.terms).all()
+
+
+def test_neighbours_are_counted_once_in_all_tasks():
+    """The words are made up for the test."""
+    hasher, draw = toxicity._hasher(), random.Random(5)
+    for number in (1, 3, 40, 1000, 30_000):
+        before = ["".join(draw.choices("abcdefghij", k=9)) for _ in range(number)]
+        copied = [" gromble ".join([*before[first:], ""]) for first in (0, number // 3, 0)]
+        rows = pd.concat([c for t in copied for c in toxicity._term_counts([pd.DataFrame({"text": [t], "half": 0, "toxic": True})])])
+        term = int(toxicity._terms(hasher([b"gromble"]))[0][0])
+        rows = rows[(rows["term"] == term) & (rows["place"] >= 0)]
+        levels, maps = toxicity._joined(rows["place"].to_numpy(np.uint64), rows[toxicity.MAPS].to_numpy(np.int64).view(np.uint64))
+        _, found = toxicity._number_of_neighbours(levels, maps)
+        assert abs(found[0] - number) <= 3 * toxicity.COUNT_ERROR * number
+
+
 def test_word_vectors_know_the_neighbours_in_every_text(spark):
     docs = spark.createDataFrame([("one two",), ("two three",), (None,)], "text string").repartition(3)
     index, found = quality.index_vectors(), quality.word_vectors(docs)[0]
