@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from aerostat.plans import quality
+from aerostat.plans.common import load_current_flights
 from aerostat.session import saved
 from test_alerts_and_streaks import lines
 
@@ -36,3 +37,16 @@ def test_saved_rows_come_back_by_column(spark):
     rows = saved(spark.range(3).select("id", F.struct((F.col("id") * 2).alias("twice")).alias("s"), F.lit(None).cast("date").alias("day")))
     assert sorted(tuple(r) for r in rows.select("id", "s.twice", "day").collect()) == [(0, 0, None), (1, 2, None), (2, 4, None)]
     assert "FileScan parquet [id" in _plan(rows.select("id")) and "twice" not in _plan(rows.select("id"))
+
+
+def test_lines_are_not_sorted_where_they_are_read(spark, scratch):
+    limit = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", 1000)  # as in a session without the package's settings
+    try:
+        current = load_current_flights(spark, _land(spark, scratch))
+        assert sorted(r.flight_num for r in current.collect()) == [0, 8]
+        plan = _plan(load_current_flights(spark, scratch))
+    finally:
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", limit)
+    plan = plan.split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1 and "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
