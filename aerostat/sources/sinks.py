@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from aerostat.functions.text import report_line
 from aerostat.session import new_folder
 
+SLICES = 32  # into which the rows of each table partition are dealt before they are written
+
 
 def report_lines(report: DataFrame) -> DataFrame:
     """Render each report row as one ``value<TAB>value...`` text line."""
@@ -43,10 +45,13 @@ def write_table(
     """Write a Parquet table, partitioned on disk by ``partition_by``.
 
     Rows are clustered by the partition columns first, so each task writes
-    few files; adaptive execution splits a partition that is too large for one.
+    few files.  A task sorts its rows by partition, and adaptive execution cannot
+    split those that come from one input split; so a partition's rows are dealt into
+    slices, which it merges again where they are small.
     """
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        part = F.pmod(F.xxhash64(*[c for c in df.columns if c not in partition_by]), F.lit(SLICES)).cast("int")
+        df = df.withColumn("_slice", part).hint("rebalance", *partition_by, "_slice").drop("_slice")
     df.write.mode(mode).parquet(path, partitionBy=partition_by)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from aerostat.plans import quality
 from aerostat.plans.common import load_current_flights
 from aerostat.session import saved
+from aerostat.sources.sinks import write_table
 from test_alerts_and_streaks import lines
 
 
@@ -50,3 +51,17 @@ def test_lines_are_not_sorted_where_they_are_read(spark, scratch):
         spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", limit)
     plan = plan.split("== Initial Plan ==")[-1]
     assert plan.count("Exchange") == 1 and "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        for name, count in (("large", 60_000), ("small", 60)):  # read by one task each
+            rows = spark.range(0, count, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit(2008).alias("year"))
+            write_table(rows, f"{scratch}/{name}", ["year"])
+    finally:
+        spark.conf.unset(size)
+    large, small = (spark.read.parquet(f"{scratch}/{name}") for name in ("large", "small"))
+    assert large.columns == ["id", "text", "year"] and large.distinct().count() == 60_000
+    assert len(large.inputFiles()) > 1 and len(small.inputFiles()) == 1
