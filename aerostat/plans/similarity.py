@@ -24,7 +24,7 @@ LEAST_HOURS = 12
 NEIGHBOURS = 5
 TABLES = 24
 BUCKET_ROUTES = 512  # average size of a bucket
-ROWS_AT_ONCE = 1024  # of a bucket compared with all its others in one step
+PAIRS_AT_ONCE = 2**22  # of a bucket compared in one step, which bounds the memory of a large one
 ROUTE = ["origin", "dest"]
 
 
@@ -45,14 +45,14 @@ def delay_profiles(flights: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed(planes: np.ndarray, centre: np.ndarray, cuts: list[float]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _bucketed(planes: np.ndarray, centre: np.ndarray, along: np.ndarray, cuts: list[float]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Copies each profile into its bucket of every table; table 0 cuts along one direction into even slices."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             profiles = np.stack(frame["profile"]) if len(frame) else np.zeros((0, HOURS))
             sides = np.einsum("nh,tbh->tnb", profiles - centre, planes) > 0
             codes = sides @ (1 << np.arange(planes.shape[1]))
-            yield frame.assign(table_no=0, bucket=np.searchsorted(cuts, profiles[:, 0]))
+            yield frame.assign(table_no=0, bucket=np.searchsorted(cuts, profiles @ along))
             for number, bucket in enumerate(codes, 1):
                 yield frame.assign(table_no=number, bucket=bucket)
     return run
@@ -62,8 +62,9 @@ def _nearest(bucket: pd.DataFrame, count: int) -> pd.DataFrame:
     """The ``count`` most similar others of each route in the bucket."""
     profiles, found = np.stack(bucket["profile"]), []
     count = min(count, len(bucket) - 1)
-    for first in range(0, len(bucket), ROWS_AT_ONCE):
-        alike = profiles[first : first + ROWS_AT_ONCE] @ profiles.T
+    step = max(1, PAIRS_AT_ONCE // len(bucket))
+    for first in range(0, len(bucket), step):
+        alike = profiles[first : first + step] @ profiles.T
         own = np.arange(len(alike))
         alike[own, first + own] = -np.inf
         others = np.argpartition(-alike, count - 1, axis=1)[:, :count] if count else np.zeros((len(alike), 0), dtype=int)
@@ -85,10 +86,13 @@ def most_similar(profiles: DataFrame, count: int = NEIGHBOURS, bucket_routes: in
     total = means[0]
     bits = max(0, int(np.ceil(np.log2(max(total, 1) / bucket_routes))))
     slices = 2**bits
-    cuts = profiles.select(F.col("profile")[0].alias("x")).approxQuantile("x", [n / slices for n in range(1, slices)], 0.1 / slices) if bits else []
+    # Across all hours, since most routes share the value 0 in an hour without flights, and no cut would part them.
+    along = np.random.default_rng(5).normal(size=HOURS)
+    place = sum((F.col("profile")[hour] * float(weight) for hour, weight in enumerate(along)), F.lit(0.0))
+    cuts = profiles.select(place.alias("x")).approxQuantile("x", [n / slices for n in range(1, slices)], 0.1 / slices) if bits else []
     planes = np.random.default_rng(11).normal(size=(TABLES if bits else 0, bits, HOURS))
     centre = np.array([mean or 0.0 for mean in means[1:]])  # profiles that all rise over the day still fall on both sides
-    copies = profiles.mapInPandas(_bucketed(planes, centre, sorted(cuts)), "origin string, dest string, profile array<double>, table_no int, bucket long")
+    copies = profiles.mapInPandas(_bucketed(planes, centre, along, sorted(cuts)), "origin string, dest string, profile array<double>, table_no int, bucket long")
     pairs = copies.groupBy("table_no", "bucket").applyInPandas(
         lambda bucket: _nearest(bucket, count), "origin string, dest string, other_origin string, other_dest string, similarity double")
     other = ["other_origin", "other_dest"]

@@ -1,14 +1,17 @@
 """Carrier effects, alike routes and traffic forecasts against plain versions of the same sums."""
 
 import json
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from support import data_folder
 
+from aerostat.plans import similarity
 from aerostat.plans.common import load_current_flights
 from aerostat.plans.effects import own_delays
 from aerostat.plans.forecast import airport_traffic_forecast, forecast_errors, seasonal_forecast
@@ -131,3 +134,15 @@ def test_forecast_beats_repeating_the_last_year(spark, scratch):
     assert min(found.values()) >= 0 and error <= 0.9 * repeat
     report = json.loads("".join(part.read_text() for part in Path(scratch, "report").glob("*.json")))
     assert (report["forecast_error"], report["repeat_error"]) == pytest.approx((error, repeat))
+
+
+def test_a_large_bucket_is_compared_in_little_memory():
+    profiles = np.random.default_rng(3).normal(size=(12_000, 24))
+    bucket = pd.DataFrame({"origin": "A", "dest": np.arange(len(profiles)).astype(str), "profile": list(profiles)})
+    tracemalloc.start()
+    try:
+        found = similarity._nearest(bucket, 5)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 5 * len(profiles) and most < 150 * 2**20
